@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tarnlake import tables as T
 from tarnlake.functions import conform as C
 from tarnlake.operators import temporal as E
+from tarnlake.sources import archive as A
 from tarnlake.operators.dedup import delivery_counts, resolve_reference
+from tarnlake.plans import ingest as I
 from tarnlake.plans import measures as M
 from tarnlake.plans import models as FM
 from tarnlake.plans import quality as Q
@@ -549,3 +551,110 @@ def m_incremental_roi(spark, folder):
 def calendar_dimensions(spark, folder):
     """Day calendar from the first business day to the end of the cutoff month."""
     return M.calendar_dimensions(spark, FIRST_BUSINESS_DAY, snapshot(spark, folder)["reporting_cutoff"])
+
+
+# ---------------------------------------------------------------- ingestion
+
+DEFAULT_RUN_ID = "20260909T080241660314Z"
+DEFAULT_LOADED_AT = "2026-09-10 00:00:00"
+
+
+def _archive(spark, folder):
+    return T.read_archive(spark, folder)
+
+
+def page_archive_scan(spark, folder, load_type="incremental", run_id=DEFAULT_RUN_ID):
+    """Typed envelope rows of one archived run; fails on files that are not pages."""
+    return A.scan_columns(A.page_archive_scan(_archive(spark, folder), load_type, run_id))
+
+
+def run_inventory_check(spark, folder, load_type="incremental", run_id=DEFAULT_RUN_ID):
+    """Page numbering and table set violations of one run."""
+    pages = A.run_pages(_archive(spark, folder), load_type, run_id).where("key_ok")
+    return A.run_inventory_check(pages, load_type)
+
+
+def page_envelope_check(spark, folder, load_type="incremental", run_id=DEFAULT_RUN_ID):
+    """Envelope rule violations of one run's pages."""
+    pages = A.run_pages(_archive(spark, folder), load_type, run_id).where("key_ok")
+    return A.page_envelope_check(pages)
+
+
+def cursor_chain_check(spark, folder, run_id=DEFAULT_RUN_ID):
+    """Cursor chain violations of one run against the watermark committed before it."""
+    pages = A.run_pages(_archive(spark, folder), None, run_id).where("key_ok AND is_object")
+    committed = I.committed_before(T.read_manifest(spark, folder), run_id)
+    incremental = pages.where(F.col("key_load_type") == "historical").limit(1).count() == 0
+    return A.cursor_chain_check(pages, committed, incremental=incremental)
+
+
+def schema_drift_check(spark, folder, run_id=DEFAULT_RUN_ID):
+    """Data rows whose columns or value types break their table's contract."""
+    pages = A.run_pages(_archive(spark, folder), None, run_id).where("key_ok AND is_object")
+    return A.schema_drift_check(pages)
+
+
+def staging_flatten(spark, folder, table="fact_payment", run_id=DEFAULT_RUN_ID):
+    """Delivered rows of one table and run as staging text rows with lineage."""
+    pages = A.run_pages(_archive(spark, folder), None, run_id).where("key_ok AND is_object")
+    return A.staging_flatten(pages, table).drop("__position")
+
+
+def _store(spark, folder) -> I.StagingStore:
+    return I.StagingStore(spark, folder, run_folder(spark, "staging"))
+
+
+def staging_append(spark, folder, table="fact_payment", run_id=DEFAULT_RUN_ID, loaded_at=DEFAULT_LOADED_AT):
+    """Append one run's new deliveries of a table to a store; returns the appended rows."""
+    store = _store(spark, folder)
+    pages = A.run_pages(_archive(spark, folder), None, run_id).where("key_ok AND is_object AND key_table = '%s'" % table)
+    manifest = store.manifest()
+    rows = I.staging_append(pages, table, store.staging(table), manifest, loaded_at)
+    store.write_staging(table, run_id, rows)
+    new_pages = pages.join(manifest.select(F.col("source_s3_key").alias("s3_key")), "s3_key", "left_anti")
+    store.write_manifest(run_id, I.manifest_rows(new_pages, loaded_at))
+    written = spark.read.parquet(f"{store.root}/stg_{table}/batch={run_id}")
+    return written.select("_raw_row_id", "source_s3_key", "source_cursor_start")
+
+
+def cursor_watermarks(spark, folder):
+    """Committed cursor per source table from the page manifest."""
+    return I.cursor_watermarks(T.read_manifest(spark, folder))
+
+
+def incremental_slice(spark, folder):
+    """Rows of the archive an extraction after the committed cursors would return."""
+    return I.incremental_slice(_archive(spark, folder), I.cursor_watermarks(T.read_manifest(spark, folder)))
+
+
+def load_summary(spark, folder, run_id=DEFAULT_RUN_ID):
+    """Discovered, loaded and pending pages and rows of one run, per table and in total."""
+    pages = A.run_pages(_archive(spark, folder), None, run_id).where("key_ok AND is_object")
+    return I.load_summary(pages, T.read_manifest(spark, folder))
+
+
+def replay_audit(spark, folder):
+    """Pages of loaded runs that are missing from the manifest."""
+    return I.replay_audit(_archive(spark, folder), T.read_manifest(spark, folder))
+
+
+def audit_staging(spark, folder):
+    """Staging invariants against the manifest; empty when staging is sound."""
+    return I.audit_staging(T.read_all_staging(spark, folder), T.read_manifest(spark, folder))
+
+
+def daily_incremental_load(spark, folder, run_id=DEFAULT_RUN_ID, loaded_at=DEFAULT_LOADED_AT):
+    """Validate and load one incremental run into a new store over this folder's staging."""
+    return I.daily_incremental_load(_archive(spark, folder), _store(spark, folder), run_id, loaded_at)
+
+
+def page_archive_write(spark, folder):
+    """Write every staged page back out as a JSON page file; returns one row per page."""
+    staged = None
+    for t in T.SOURCE_TABLES:
+        part = T.read_staging(spark, folder, t)
+        cols = ["_raw_row_id", "_generated_for_date", *T.BUSINESS_COLUMNS[t], *T.LINEAGE_COLUMNS]
+        part = part.select(*cols)
+        out = A.page_archive_write(part, T.read_manifest(spark, folder), f"{run_folder(spark, 'archive')}/{t}")
+        staged = out if staged is None else staged.unionByName(out)
+    return staged
