@@ -22,7 +22,9 @@ from tarnlake.plans import ingest as I
 from tarnlake.plans import measures as M
 from tarnlake.plans import models as FM
 from tarnlake.plans import quality as Q
+from tarnlake.plans import refresh as P
 from tarnlake.plans import reports as R
+from tarnlake.operators import audit as V
 from tarnlake.session import local_path, run_folder
 from tarnlake.plans.typed import (
     CONFORMERS,
@@ -658,3 +660,111 @@ def page_archive_write(spark, folder):
         out = A.page_archive_write(part, T.read_manifest(spark, folder), f"{run_folder(spark, 'archive')}/{t}")
         staged = out if staged is None else staged.unionByName(out)
     return staged
+
+
+# ---------------------------------------------------------------- audits and publishing
+
+def _models_and_ledger(snap: Snapshot) -> dict[str, DataFrame]:
+    out = {t: snap[t] for t in T.SOURCE_TABLES}
+    out[P.LEDGER_TABLE] = snap.ledger
+    return out
+
+
+def table_fingerprint(spark, folder):
+    """Row count and order-free fingerprint of every transform output."""
+    snap = snapshot(spark, folder)
+    out = None
+    for name, df in _models_and_ledger(snap).items():
+        part = V.table_fingerprint(df, name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def audit_constraints(spark, folder):
+    """Broken key, not-null, value and foreign-key rules of the typed tables and ledger."""
+    return V.audit_constraints(_models_and_ledger(snapshot(spark, folder)))
+
+
+def audit_lineage(spark, folder):
+    """Typed and ledger rows whose lineage points at no staged delivery."""
+    snap = snapshot(spark, folder)
+    return V.audit_lineage({t: snap[t] for t in T.SOURCE_TABLES}, snap.ledger, snap.staging)
+
+
+REPORT_KEYS = {
+    "new_paid_customers_monthly": ["month_start", "initial_acquisition_channel", "first_campaign_id",
+                                   "initial_paid_plan_id"],
+    "monthly_paid_movement": R.MOVEMENT_KEYS,
+    "paid_cohort_retention": ["paid_cohort_month", "month_number", "initial_paid_plan_id", *T.SEGMENTS],
+    "payment_recovery": ["failure_month", "plan_id", "starting_payment_type", *T.SEGMENTS],
+    "customer_value": ["customer_id", "month_start"],
+    "paid_clv_monthly_component": ["segment_level", "initial_paid_plan_id", "initial_acquisition_channel",
+                                   "month_number"],
+    "expected_12m_paid_clv": ["segment_level", "initial_paid_plan_id", "initial_acquisition_channel"],
+    "campaign_daily_performance": ["metric_date", "campaign_id"],
+    "campaign_experiment_arm": ["campaign_id", "measurement_window_id", "assignment_arm"],
+    "campaign_incremental_performance": ["campaign_id", "measurement_window_id"],
+    "data_quality_summary": ["source_table", "issue_code", "is_selected_delivery"],
+}
+
+
+def audit_grain(spark, folder):
+    """Duplicate grains of typed tables and reports, and report totals against their parents."""
+    snap = snapshot(spark, folder)
+    from tarnlake.operators.audit import PRIMARY_KEYS
+
+    relations = {t: (snap[t], PRIMARY_KEYS[t]) for t in T.SOURCE_TABLES}
+    relations.update({r: (snap.report(r), keys) for r, keys in REPORT_KEYS.items()})
+    outcomes = snap["assignment_outcomes"].where(
+        (F.col("campaign_id") != T.UNKNOWN_CAMPAIGN_ID) & F.col("assignment_arm").isNotNull())
+    laws = [
+        ("new_paid_customers_monthly", "sum_equals_cohort",
+         snap.report("new_paid_customers_monthly").agg(F.sum("new_paid_customers")),
+         snap["customer_paid_cohort"].agg(F.count(F.lit(1)))),
+        ("monthly_paid_movement", "opening_equals_state",
+         snap.report("monthly_paid_movement").agg(F.sum("opening_paid_customers")),
+         snap["monthly_subscription_state"].agg(F.count_if("is_opening_paid"))),
+        ("campaign_experiment_arm", "assigned_equals_outcomes",
+         snap.report("campaign_experiment_arm").agg(F.sum("assigned_eligible_people")),
+         outcomes.agg(F.count(F.lit(1)))),
+    ]
+    return V.audit_grain(relations, laws)
+
+
+def _counts_row(snap: Snapshot) -> DataFrame:
+    t = snap.typed
+    return (t["dim_customer"].agg(F.count(F.lit(1)).alias("customers"))
+            .crossJoin(t["fact_campaign_daily"].agg(F.count(F.lit(1)).alias("campaign_day_facts")))
+            .crossJoin(snap.ledger.agg(F.count(F.lit(1)).alias("ledger_rows")))
+            .crossJoin(t["dim_plan"].agg(F.count(F.lit(1)).alias("plans"))))
+
+
+def audit_reporting(spark, folder):
+    """Broken reconciliation laws over the report totals."""
+    snap = snapshot(spark, folder)
+    return V.audit_reporting(P.reporting_totals(snap), _counts_row(snap))
+
+
+def analytics_transform(spark, folder, run_ts=DEFAULT_RUN_TS):
+    """Build, audit and publish the seven typed tables and the ledger into a new warehouse."""
+    return P.analytics_transform(T.read_all_staging(spark, folder), P.Warehouse(spark, run_folder(spark, "warehouse")),
+                                 run_ts)
+
+
+def reporting_refresh(spark, folder):
+    """Materialize the eleven reports and return the twelve reconciliation totals."""
+    snap = snapshot(spark, folder)
+    return P.reporting_refresh(spark, snap, run_folder(spark, "reports"))
+
+
+def daily_refresh(spark, folder, run_id=DEFAULT_RUN_ID, loaded_at=DEFAULT_LOADED_AT, run_ts=DEFAULT_RUN_TS):
+    """Daily run: load the pending run, audit staging, transform, refresh; returns the totals."""
+    store = _store(spark, folder)
+    warehouse = P.Warehouse(spark, run_folder(spark, "warehouse"))
+    return P.daily_refresh(_archive(spark, folder), store, warehouse, run_id, loaded_at, run_ts,
+                           run_folder(spark, "reports"))
+
+
+def bi_snapshot_export(spark, folder):
+    """Export the fourteen dashboard relations into a new snapshot folder."""
+    return P.bi_snapshot_export(snapshot(spark, folder), run_folder(spark, "bi-snapshot"))
