@@ -61,6 +61,10 @@ class StagingStore:
     def all_staging(self) -> dict[str, DataFrame]:
         return {t: self.staging(t) for t in T.SOURCE_TABLES}
 
+    def base_staging(self) -> dict[str, DataFrame]:
+        """The base folder's staging tables alone, without appended batches."""
+        return {t: T.read_staging(self.spark, self.base, t) for t in T.SOURCE_TABLES}
+
     def manifest(self, exclude_batch: str | None = None) -> DataFrame:
         parts = []
         if self.base and _exists(self.spark, f"{self.base}/etl_loaded_object.parquet"):
@@ -75,6 +79,13 @@ class StagingStore:
             out = out.unionByName(p)
         return out
 
+    def added_manifest(self) -> DataFrame:
+        """Manifest rows written into this store's own batches (not the base)."""
+        added = self._batches("etl_loaded_object", T.manifest_ddl(), None)
+        if added is None:
+            return self.spark.createDataFrame([], T.manifest_ddl())
+        return added.select(*T.MANIFEST_COLUMNS)
+
     def write_staging(self, table: str, batch: str, rows: DataFrame) -> None:
         out = rows.select(*T.staging_columns(table))
         out.write.mode("overwrite").parquet(f"{self.root}/stg_{table}/batch={batch}")
@@ -199,15 +210,18 @@ def manifest_rows(pages: DataFrame, loaded_at) -> DataFrame:
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 
 
-def load_run(files: DataFrame, store: StagingStore, load_type: str, run_id: str, loaded_at) -> DataFrame:
+def load_run(files: DataFrame, store: StagingStore, load_type: str, run_id: str, loaded_at,
+             batch: str | None = None) -> DataFrame:
     """Validate one run and append its new pages to staging; returns a per-table summary.
 
     Any violation rejects the whole run before anything is written. Tables
-    are written before the manifest, both under names fixed by the run.
+    are written before the manifest, both under the batch name (the run id
+    unless given), so repeating the same load rewrites the same folders.
     """
     spark = store.spark
+    batch = batch or run_id
     pages = A.run_pages(files, load_type, run_id).cache()
-    manifest_before = store.manifest(exclude_batch=run_id)
+    manifest_before = store.manifest(exclude_batch=batch)
     committed = committed_before(manifest_before, run_id)
     problems = run_violations(pages, load_type, committed).limit(20).collect()
     if problems:
@@ -218,10 +232,10 @@ def load_run(files: DataFrame, store: StagingStore, load_type: str, run_id: str,
     added = {}
     for table in T.SOURCE_TABLES:
         rows = staging_append(good.where(F.col("key_table") == table), table,
-                              store.staging(table, exclude_batch=run_id), manifest_before, loaded_at)
-        store.write_staging(table, run_id, rows)
-        added[table] = store.spark.read.parquet(f"{store.root}/stg_{table}/batch={run_id}").count()
-    store.write_manifest(run_id, manifest_rows(new_pages, loaded_at))
+                              store.staging(table, exclude_batch=batch), manifest_before, loaded_at)
+        store.write_staging(table, batch, rows)
+        added[table] = store.spark.read.parquet(f"{store.root}/stg_{table}/batch={batch}").count()
+    store.write_manifest(batch, manifest_rows(new_pages, loaded_at))
     pages.unpersist()
     after = cursor_watermarks(store.manifest())
     per_table = good.groupBy(F.col("key_table").alias("table_name")).agg(
@@ -244,8 +258,9 @@ def load_run(files: DataFrame, store: StagingStore, load_type: str, run_id: str,
     )
 
 
-def daily_incremental_load(files: DataFrame, store: StagingStore, run_id: str, loaded_at) -> DataFrame:
-    return load_run(files, store, "incremental", run_id, loaded_at)
+def daily_incremental_load(files: DataFrame, store: StagingStore, run_id: str, loaded_at,
+                           batch: str | None = None) -> DataFrame:
+    return load_run(files, store, "incremental", run_id, loaded_at, batch)
 
 
 def historical_backfill_load(files: DataFrame, store: StagingStore, run_id: str, loaded_at) -> DataFrame:
