@@ -221,7 +221,11 @@ def load_run(files: DataFrame, store: StagingStore, load_type: str, run_id: str,
     spark = store.spark
     batch = batch or run_id
     pages = A.run_pages(files, load_type, run_id).cache()
-    manifest_before = store.manifest(exclude_batch=batch)
+    committed_batch = _exists(spark, f"{store.root}/etl_loaded_object/batch={batch}")
+    # A batch whose manifest rows exist was committed: replaying it skips every page.
+    # Otherwise a previous attempt may have stopped part way; its staging folders
+    # are rewritten, so they must not count as already staged.
+    manifest_before = store.manifest() if committed_batch else store.manifest(exclude_batch=batch)
     committed = committed_before(manifest_before, run_id)
     problems = run_violations(pages, load_type, committed).limit(20).collect()
     if problems:
@@ -229,13 +233,14 @@ def load_run(files: DataFrame, store: StagingStore, load_type: str, run_id: str,
             f"{r.table_name}:{r.rule}:{r.s3_key}" for r in problems))
     good = pages.where("key_ok AND is_object")
     new_pages = good.join(manifest_before.select(F.col("source_s3_key").alias("s3_key")), "s3_key", "left_anti")
-    added = {}
-    for table in T.SOURCE_TABLES:
-        rows = staging_append(good.where(F.col("key_table") == table), table,
-                              store.staging(table, exclude_batch=batch), manifest_before, loaded_at)
-        store.write_staging(table, batch, rows)
-        added[table] = store.spark.read.parquet(f"{store.root}/stg_{table}/batch={batch}").count()
-    store.write_manifest(batch, manifest_rows(new_pages, loaded_at))
+    added = {t: 0 for t in T.SOURCE_TABLES}
+    if not committed_batch:
+        for table in T.SOURCE_TABLES:
+            rows = staging_append(good.where(F.col("key_table") == table), table,
+                                  store.staging(table, exclude_batch=batch), manifest_before, loaded_at)
+            store.write_staging(table, batch, rows)
+            added[table] = spark.read.parquet(f"{store.root}/stg_{table}/batch={batch}").count()
+        store.write_manifest(batch, manifest_rows(new_pages, loaded_at))
     pages.unpersist()
     after = cursor_watermarks(store.manifest())
     per_table = good.groupBy(F.col("key_table").alias("table_name")).agg(
