@@ -36,15 +36,6 @@ def table_fingerprint(df: DataFrame, name: str) -> DataFrame:
         F.coalesce(F.col("__s").cast("string"), F.lit("0")).alias("fingerprint"))
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> Column:
-    return df.groupBy(*keys).count().where("count > 1")
-
-
-def _count_rule(df: DataFrame, table: str, rule: str, violation: Column) -> DataFrame:
-    return df.agg(F.count_if(F.coalesce(violation, F.lit(False))).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("bigint"))
-
-
 PRIMARY_KEYS = {
     "dim_plan": ["plan_id"], "dim_campaign": ["campaign_id"], "dim_customer": ["customer_id"],
     "fact_subscription_period": ["subscription_period_id"], "fact_payment": ["payment_id"],
@@ -127,25 +118,31 @@ FOREIGN_KEYS = [
 
 
 def audit_constraints(models: dict[str, DataFrame]) -> DataFrame:
-    """Key, not-null, value and foreign-key violations; one row per broken (table, rule)."""
+    """Key, not-null, value and foreign-key violations; one row per broken (table, rule).
+
+    All single-row rules of a table are counted in one aggregate pass and
+    unpivoted; key uniqueness and foreign keys add one aggregate each.
+    """
     parts = []
     for table, keys in PRIMARY_KEYS.items():
         if table not in models:
             continue
         df = models[table]
-        dup = df.groupBy(*keys).count().where("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("v"))
-        parts.append(dup.select(F.lit(table).alias("table_name"), F.lit("primary_key_unique").alias("rule"),
-                                F.col("v").cast("bigint").alias("violations")))
         not_null = F.lit(False)
         for k in keys:
             not_null = not_null | F.col(k).isNull()
-        parts.append(_count_rule(df, table, "primary_key_not_null", not_null))
-        lineage = [c for c in (LINEAGE_NOT_NULL if table != "data_quality_issue" else ["source_s3_key", "detected_at"])
-                   if c in df.columns]
-        for c in lineage:
-            parts.append(_count_rule(df, table, f"{c}_not_null", F.col(c).isNull()))
-        for rule, holds in value_checks().get(table, []):
-            parts.append(_count_rule(df, table, rule, ~holds))
+        rules = [("primary_key_not_null", not_null)]
+        lineage = LINEAGE_NOT_NULL if table != "data_quality_issue" else ["source_s3_key", "detected_at"]
+        rules += [(f"{c}_not_null", F.col(c).isNull()) for c in lineage if c in df.columns]
+        rules += [(rule, ~holds) for rule, holds in value_checks().get(table, [])]
+        counts = df.agg(*[F.count_if(F.coalesce(v, F.lit(False))).alias(f"r{i}") for i, (_, v) in enumerate(rules)])
+        stacked = counts.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").cast("bigint").alias("violations"))
+            for i, (name, _) in enumerate(rules)])).alias("x")).select(F.lit(table).alias("table_name"), "x.*")
+        parts.append(stacked)
+        dup = df.groupBy(*keys).count().where("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("v"))
+        parts.append(dup.select(F.lit(table).alias("table_name"), F.lit("primary_key_unique").alias("rule"),
+                                F.col("v").cast("bigint").alias("violations")))
     for child, col, parent, pcol in FOREIGN_KEYS:
         if child not in models or parent not in models:
             continue

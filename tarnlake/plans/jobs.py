@@ -71,7 +71,8 @@ class Snapshot:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return Q.dq_ledger(Q.quality_issues(self.staging, self.typed), None, self.run_ts)
+        ledger = Q.dq_ledger(Q.quality_issues(self.staging, self.typed), None, self.run_ts)
+        return self._store("data_quality_issue", ledger) if self._out else ledger
 
     def report(self, name: str) -> DataFrame:
         return getattr(self, f"_r_{name}")
@@ -768,3 +769,17 @@ def daily_refresh(spark, folder, run_id=DEFAULT_RUN_ID, loaded_at=DEFAULT_LOADED
 def bi_snapshot_export(spark, folder):
     """Export the fourteen dashboard relations into a new snapshot folder."""
     return P.bi_snapshot_export(snapshot(spark, folder), run_folder(spark, "bi-snapshot"))
+
+
+def star_slice(spark, folder):
+    """Monthly paid movement over complete calendar months, labelled with the opening plan's name."""
+    snap = snapshot(spark, folder)
+    movement = snap.report("monthly_paid_movement")
+    calendar = M.calendar_dimensions(spark, FIRST_BUSINESS_DAY, snap["reporting_cutoff"]).where(
+        F.col("date") == F.col("month_start"))
+    complete = M.star_slice(movement, calendar, "month_start", "month_start", where="is_complete_month",
+                            labels=["month_label"])
+    plans = snap["dim_plan"].select("plan_id", F.col("plan_name").alias("opening_plan_name"))
+    return M.star_slice(complete, plans, "opening_plan_id", "plan_id", labels=["opening_plan_name"]) \
+        .unionByName(complete.where(F.col("opening_plan_id").isNull())
+                     .withColumn("opening_plan_name", F.lit(None).cast("string")))

@@ -192,3 +192,19 @@ def calendar_dimensions(spark, first_day: str, cutoff: DataFrame) -> DataFrame:
 def tenure_months(spark, months: int = 12) -> DataFrame:
     """Tenure table 1..months for checkpoint-month slicers."""
     return spark.range(1, months + 1).select(F.col("id").cast("int").alias("month_number"))
+
+
+def star_slice(report: DataFrame, dimension: DataFrame, role: str, key: str, where: str | None = None,
+               labels: Sequence[str] = ()) -> DataFrame:
+    """Filter and label a report through one role column, many-to-one and one way.
+
+    Rows of ``dimension`` matching ``where`` select the report rows whose
+    ``role`` column equals their ``key``; ``labels`` columns of the matching
+    dimension row are added. The dimension is reduced to distinct keys first,
+    so the report never multiplies.
+    """
+    dim = dimension.where(where) if where else dimension
+    chosen = dim.select(F.col(key).alias("__k"), *[F.col(c) for c in labels]).dropDuplicates(["__k"])
+    if labels:
+        return report.join(chosen, report[role] == chosen["__k"], "inner").drop("__k")
+    return report.join(chosen, report[role] == chosen["__k"], "left_semi")
