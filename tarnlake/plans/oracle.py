@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-NAMES = ["latest_delivery", "cursor_watermarks", "conform_integers", "dim_plan", "audit_staging"]
+NAMES = ["latest_delivery", "cursor_watermarks", "conform_integers", "dim_plan", "audit_staging", "dq_null_pair"]
 
 
 def load(name: str) -> str:
