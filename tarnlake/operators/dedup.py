@@ -63,6 +63,18 @@ def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_k
 
 POLICIES = ("null", "unknown", "optional_unknown")
 
+# Dimensions with at most this many rows are broadcast when resolving references.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``dim`` when a bounded count proves it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger side is left to
+    a shuffled join (and to adaptive execution).
+    """
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+
 
 def resolve_reference(df: DataFrame, column: str, dim_keys: DataFrame, dim_key: str,
                       policy: str = "null", unknown: int = -1, out: str | None = None) -> DataFrame:
@@ -71,13 +83,15 @@ def resolve_reference(df: DataFrame, column: str, dim_keys: DataFrame, dim_key:
     Policies: ``null`` keeps a match and maps the rest to null; ``unknown``
     maps null or unmatched to ``unknown``; ``optional_unknown`` keeps null,
     maps unmatched to ``unknown``. ``dim_keys`` is reduced to distinct keys
-    first, so the join never multiplies rows.
+    first, so the join never multiplies rows; a dimension proven small is
+    broadcast, so a hot key (one campaign holding a large share of the
+    facts) never goes through a shuffle.
     """
     if policy not in POLICIES:
         raise ValueError(f"unknown policy {policy!r}")
     out = out or column
     keys = dim_keys.select(F.col(dim_key).alias("__dim_key")).where(F.col("__dim_key").isNotNull()).distinct()
-    keys = keys.withColumn("__matched", F.lit(True))
+    keys = broadcast_if_small(keys.withColumn("__matched", F.lit(True)))
     joined = left_join_non_null(df, keys, column, "__dim_key")
     value = F.col(column)
     matched = F.col("__matched").isNotNull()
