@@ -77,21 +77,25 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFr
 
 
 def resolve_reference(df: DataFrame, column: str, dim_keys: DataFrame, dim_key: str,
-                      policy: str = "null", unknown: int = -1, out: str | None = None) -> DataFrame:
+                      policy: str = "null", unknown: int = -1, out: str | None = None,
+                      broadcast_rows: int | None = None) -> DataFrame:
     """Resolve ``column`` against a dimension's keys without dropping rows.
 
     Policies: ``null`` keeps a match and maps the rest to null; ``unknown``
     maps null or unmatched to ``unknown``; ``optional_unknown`` keeps null,
     maps unmatched to ``unknown``. ``dim_keys`` is reduced to distinct keys
-    first, so the join never multiplies rows; a dimension proven small is
-    broadcast, so a hot key (one campaign holding a large share of the
-    facts) never goes through a shuffle.
+    first, so the join never multiplies rows. With ``broadcast_rows`` the
+    dimension is broadcast once a bounded count proves it that small, so a
+    hot key (one campaign holding a large share of the facts) never goes
+    through a shuffle; without it adaptive execution picks the join.
     """
     if policy not in POLICIES:
         raise ValueError(f"unknown policy {policy!r}")
     out = out or column
     keys = dim_keys.select(F.col(dim_key).alias("__dim_key")).where(F.col("__dim_key").isNotNull()).distinct()
-    keys = broadcast_if_small(keys.withColumn("__matched", F.lit(True)))
+    keys = keys.withColumn("__matched", F.lit(True))
+    if broadcast_rows is not None and dim_keys.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        keys = F.broadcast(keys)
     joined = left_join_non_null(df, keys, column, "__dim_key")
     value = F.col(column)
     matched = F.col("__matched").isNotNull()

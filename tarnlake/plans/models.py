@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnlake.operators.dedup import left_join_non_null
 from tarnlake.operators.temporal import (
     anniversary_checkpoints,
     billing_episodes,

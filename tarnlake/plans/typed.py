@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tarnlake import tables as T
 from tarnlake.functions import conform as C
-from tarnlake.operators.dedup import add_member, latest_delivery, resolve_reference
+from tarnlake.operators.dedup import BROADCAST_ROWS, add_member, latest_delivery, resolve_reference
 
 DEFAULT_RUN_TS = "2026-09-10 00:00:00"
 
@@ -258,7 +258,8 @@ def dim_campaign(stg: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 
 def dim_customer(stg: DataFrame, campaigns: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     won = winners("dim_customer", conformed_customer(stg))
-    won = resolve_reference(won, "first_campaign_id", campaigns, "campaign_id", "optional_unknown")
+    won = resolve_reference(won, "first_campaign_id", campaigns, "campaign_id", "optional_unknown",
+                            broadcast_rows=BROADCAST_ROWS)
     return _finish(won, TYPED_COLUMNS["dim_customer"], run_ts)
 
 
@@ -266,7 +267,7 @@ def fact_subscription_period(stg: DataFrame, customers: DataFrame, plans: DataFr
                              run_ts=DEFAULT_RUN_TS) -> DataFrame:
     won = winners("fact_subscription_period", conformed_period(stg))
     won = resolve_reference(won, "customer_id", customers, "customer_id", "null")
-    won = resolve_reference(won, "plan_id", plans, "plan_id", "null")
+    won = resolve_reference(won, "plan_id", plans, "plan_id", "null", broadcast_rows=BROADCAST_ROWS)
     return _finish(won, TYPED_COLUMNS["fact_subscription_period"], run_ts)
 
 
@@ -285,7 +286,7 @@ def fact_campaign_daily(stg: DataFrame, campaigns: DataFrame, run_ts=DEFAULT_RUN
     result then fails when evaluated rather than silently keeping both.
     """
     won = winners("fact_campaign_daily", conformed_daily(stg))
-    won = resolve_reference(won, "campaign_id", campaigns, "campaign_id", "unknown")
+    won = resolve_reference(won, "campaign_id", campaigns, "campaign_id", "unknown", broadcast_rows=BROADCAST_ROWS)
     out = _finish(won, TYPED_COLUMNS["fact_campaign_daily"], run_ts)
     if fail_on_collision:
         per_key = F.count(F.lit(1)).over(Window.partitionBy("metric_date", "campaign_id"))
@@ -299,7 +300,7 @@ def fact_campaign_daily(stg: DataFrame, campaigns: DataFrame, run_ts=DEFAULT_RUN
 def fact_campaign_assignment(stg: DataFrame, campaigns: DataFrame, customers: DataFrame,
                              run_ts=DEFAULT_RUN_TS) -> DataFrame:
     won = winners("fact_campaign_assignment", conformed_assignment(stg))
-    won = resolve_reference(won, "campaign_id", campaigns, "campaign_id", "unknown")
+    won = resolve_reference(won, "campaign_id", campaigns, "campaign_id", "unknown", broadcast_rows=BROADCAST_ROWS)
     won = resolve_reference(won, "customer_id", customers, "customer_id", "null")
     return _finish(won, TYPED_COLUMNS["fact_campaign_assignment"], run_ts)
 
