@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-NAMES = ["latest_delivery", "cursor_watermarks", "conform_integers", "dim_plan", "audit_staging", "dq_null_pair", "staging_profile"]
+NAMES = ["latest_delivery", "cursor_watermarks", "conform_integers", "dim_plan", "audit_staging", "dq_null_pair", "staging_profile", "reporting_cutoff"]
 
 
 def load(name: str) -> str:
