@@ -2,7 +2,7 @@
 
 Every audit returns a table of violations (empty when sound); callers stop
 publishing when it is not. Counts are computed by aggregates on the
-executors; only the violation rows travel to the driver.
+executors; only the violation rows travel to the Spark driver.
 """
 
 from __future__ import annotations
