@@ -748,8 +748,10 @@ def audit_reporting(spark, folder):
 
 def analytics_transform(spark, folder, run_ts=DEFAULT_RUN_TS):
     """Build, audit and publish the seven typed tables and the ledger into a new warehouse."""
-    return P.analytics_transform(T.read_all_staging(spark, folder), P.Warehouse(spark, run_folder(spark, "warehouse")),
-                                 run_ts)
+    warehouse = P.Warehouse(spark, run_folder(spark, "warehouse"))
+    snap = snapshot(spark, folder)
+    built = _models_and_ledger(snap) if run_ts == snap.run_ts else None
+    return P.analytics_transform(snap.staging, warehouse, run_ts, built)
 
 
 def reporting_refresh(spark, folder):

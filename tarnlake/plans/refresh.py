@@ -91,11 +91,20 @@ def build_models(staging: dict[str, DataFrame], run_ts=DEFAULT_RUN_TS,
     return out, typed
 
 
-def analytics_transform(staging: dict[str, DataFrame], warehouse: Warehouse, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Write, audit and publish the typed tables and ledger; returns (table_name, row_count)."""
+def analytics_transform(staging: dict[str, DataFrame], warehouse: Warehouse, run_ts=DEFAULT_RUN_TS,
+                        built: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write, audit and publish the typed tables and ledger; returns (table_name, row_count).
+
+    ``built`` may hand in the eight tables already derived from this same
+    staging and run time (for example a report snapshot's typed layer); they
+    are used only when nothing is published yet, since a rerun must upsert.
+    """
     spark = warehouse.spark
     previous = warehouse if warehouse.current_run() else None
-    models, _ = build_models(staging, run_ts, previous)
+    if built is not None and previous is None:
+        models = built
+    else:
+        models, _ = build_models(staging, run_ts, previous)
     run = f"run-{uuid.uuid4().hex[:12]}"
     written = {}
     for name, df in models.items():
