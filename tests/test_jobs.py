@@ -62,3 +62,11 @@ def test_prorated_months_add_up_to_the_window_cost(spark, small):
     monthly = snap["monthly_contribution"].agg(F.sum("prorated_service_cost")).first()[0]
     direct = jobs.prorate_intervals(spark, small).agg(F.sum("prorated_service_cost")).first()[0]
     assert monthly == direct
+
+
+@pytest.mark.parametrize("name", ["monthly_paid_movement", "customer_value", "campaign_incremental_performance",
+                                  "payment_recovery", "data_quality_summary"])
+def test_report_plans_stay_on_the_jvm_without_cartesian_products(spark, small, name):
+    plan = jobs.snapshot(spark, small).report(name)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+    assert "CartesianProduct" not in plan
