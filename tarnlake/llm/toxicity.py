@@ -164,7 +164,7 @@ def train_on(documents: DataFrame, labels: DataFrame, label: str = "toxic", samp
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = [known.where(F.col("label") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for side in (0, 1)]
-    texts = stored(documents.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id").select("text", "label"))
+    texts = stored(documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "label"))
     sizes = {r.label: r.n for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return Machine(np.zeros(TABLE, np.float32), 0.0, 1.0, 3.0 if 1 in sizes else -3.0)
