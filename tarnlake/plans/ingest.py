@@ -27,6 +27,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def written_report(found: DataFrame, folder: str, by: list[str]) -> str | None:
+    """Write all of ``found`` to ``folder``; a line with its counts and the place, or None if it is empty."""
+    found.write.mode("overwrite").parquet(folder)
+    counts = found.sparkSession.read.schema(found.schema).parquet(folder).groupBy(*by).count().orderBy(*by).collect()
+    return "; ".join(":".join(map(str, r)) for r in counts) + f" (all rows in {folder})" if counts else None
+
+
 @dataclass
 class StagingStore:
     """Staging tables and page manifest: an optional base folder plus appended batches."""
@@ -90,6 +97,10 @@ class StagingStore:
         out = rows.select(*T.staging_columns(table))
         out.write.mode("overwrite").parquet(f"{self.root}/stg_{table}/batch={batch}")
 
+    def committed(self, batch: str) -> bool:
+        """Whether the batch's manifest was written to its end; the folder alone exists from the start of the write."""
+        return _exists(self.spark, f"{self.root}/etl_loaded_object/batch={batch}/_SUCCESS")
+
     def write_manifest(self, batch: str, rows: DataFrame) -> None:
         rows.select(*T.MANIFEST_COLUMNS).write.mode("overwrite").parquet(
             f"{self.root}/etl_loaded_object/batch={batch}")
@@ -220,17 +231,17 @@ def load_run(files: DataFrame, store: StagingStore, load_type: str, run_id: str,
     """
     spark = store.spark
     batch = batch or run_id
-    pages = A.run_pages(files, load_type, run_id).cache()
-    committed_batch = _exists(spark, f"{store.root}/etl_loaded_object/batch={batch}")
+    pages = A.run_pages(files, load_type, run_id)
+    committed_batch = store.committed(batch)
     # A batch whose manifest rows exist was committed: replaying it skips every page.
     # Otherwise a previous attempt may have stopped part way; its staging folders
     # are rewritten, so they must not count as already staged.
     manifest_before = store.manifest() if committed_batch else store.manifest(exclude_batch=batch)
     committed = committed_before(manifest_before, run_id)
-    problems = run_violations(pages, load_type, committed).limit(20).collect()
+    problems = written_report(run_violations(pages, load_type, committed), f"{store.root}/rejected/{batch}",
+                              ["table_name", "rule"])
     if problems:
-        raise LoadRejected(f"run {run_id} rejected: " + "; ".join(
-            f"{r.table_name}:{r.rule}:{r.s3_key}" for r in problems))
+        raise LoadRejected(f"run {run_id} rejected: {problems}")
     good = pages.where("key_ok AND is_object")
     new_pages = good.join(manifest_before.select(F.col("source_s3_key").alias("s3_key")), "s3_key", "left_anti")
     added = {t: 0 for t in T.SOURCE_TABLES}
@@ -241,7 +252,6 @@ def load_run(files: DataFrame, store: StagingStore, load_type: str, run_id: str,
             store.write_staging(table, batch, rows)
             added[table] = spark.read.parquet(f"{store.root}/stg_{table}/batch={batch}").count()
         store.write_manifest(batch, manifest_rows(new_pages, loaded_at))
-    pages.unpersist()
     after = cursor_watermarks(store.manifest())
     per_table = good.groupBy(F.col("key_table").alias("table_name")).agg(
         F.count(F.lit(1)).alias("discovered_pages"))
@@ -263,6 +273,18 @@ def load_run(files: DataFrame, store: StagingStore, load_type: str, run_id: str,
     )
 
 
+def append_table(store: StagingStore, pages: DataFrame, table: str, run_id: str, loaded_at) -> DataFrame:
+    """Append a run's new deliveries of one table once; a repeated call finds them committed and writes nothing."""
+    batch = f"{run_id}-{table}"
+    if not store.committed(batch):
+        manifest = store.manifest(exclude_batch=batch)
+        rows = staging_append(pages, table, store.staging(table, exclude_batch=batch), manifest, loaded_at)
+        store.write_staging(table, batch, rows)
+        new_pages = pages.join(manifest.select(F.col("source_s3_key").alias("s3_key")), "s3_key", "left_anti")
+        store.write_manifest(batch, manifest_rows(new_pages, loaded_at))
+    return store.spark.read.parquet(f"{store.root}/stg_{table}/batch={batch}")
+
+
 def daily_incremental_load(files: DataFrame, store: StagingStore, run_id: str, loaded_at,
                            batch: str | None = None) -> DataFrame:
     return load_run(files, store, "incremental", run_id, loaded_at, batch)

@@ -7,7 +7,6 @@ plans what it needs and Catalyst sees the whole chain as one plan.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from tarnlake.plans import quality as Q
 from tarnlake.plans import refresh as P
 from tarnlake.plans import reports as R
 from tarnlake.operators import audit as V
-from tarnlake.session import local_path, run_folder
+from tarnlake.session import configure, run_folder
 from tarnlake.plans.typed import (
     CONFORMERS,
     DEFAULT_RUN_TS,
@@ -134,22 +133,17 @@ REPORTS = [
 _SNAPSHOTS: dict[tuple, Snapshot] = {}
 
 
-def _fingerprint(folder: str) -> tuple:
-    """Names, sizes and modification times of a local folder's files (empty if not local)."""
-    path = local_path(folder)
-    if not os.path.isdir(path):
-        return ()
-    out = []
-    for root, _, files in os.walk(path):
-        for f in sorted(files):
-            st = os.stat(os.path.join(root, f))
-            out.append((os.path.relpath(os.path.join(root, f), path), st.st_size, st.st_mtime_ns))
-    return tuple(sorted(out))
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Number of a folder's files and a sum over their names, sizes and times, on any file system Spark reads."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    return tuple(files.agg(F.count("*"), F.sum("file")).first())
 
 
 def snapshot(spark: SparkSession, folder: str) -> Snapshot:
     """The shared snapshot of ``folder`` for this session, rebuilt when its files change."""
-    key = (spark.sparkContext.applicationId, folder, _fingerprint(folder))
+    configure(spark)
+    key = (spark.sparkContext.applicationId, folder, _fingerprint(spark, folder))
     snap = _SNAPSHOTS.get(key)
     if snap is None:
         snap = Snapshot(spark, folder)
@@ -611,12 +605,7 @@ def staging_append(spark, folder, table="fact_payment", run_id=DEFAULT_RUN_ID, l
     """Append one run's new deliveries of a table to a store; returns the appended rows."""
     store = _store(spark, folder)
     pages = A.run_pages(_archive(spark, folder), None, run_id).where("key_ok AND is_object AND key_table = '%s'" % table)
-    manifest = store.manifest()
-    rows = I.staging_append(pages, table, store.staging(table), manifest, loaded_at)
-    store.write_staging(table, run_id, rows)
-    new_pages = pages.join(manifest.select(F.col("source_s3_key").alias("s3_key")), "s3_key", "left_anti")
-    store.write_manifest(run_id, I.manifest_rows(new_pages, loaded_at))
-    written = spark.read.parquet(f"{store.root}/stg_{table}/batch={run_id}")
+    written = I.append_table(store, pages, table, run_id, loaded_at)
     return written.select("_raw_row_id", "source_s3_key", "source_cursor_start")
 
 

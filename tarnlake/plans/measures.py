@@ -69,12 +69,14 @@ def expected_clv(clv: DataFrame, by_channel: bool, where: str | None = None) ->
     """CLV weighted by new paid customers over rows with a value.
 
     The segment level follows the selection: with channel grouped or
-    filtered the plan-and-channel rows are used, else the plan rows.
+    filtered the plan-and-channel rows are used, else the plan rows. A
+    channel without any value stays, with a null.
     """
     level = "plan_and_channel" if by_channel else "plan"
-    df = _select(clv, where).where((F.col("segment_level") == level) & F.col("expected_12m_paid_clv").isNotNull())
+    df = _select(clv, where).where(F.col("segment_level") == level)
+    valued = F.col("expected_12m_paid_clv").isNotNull()
     aggs = [F.sum(F.col("expected_12m_paid_clv") * F.col("new_paid_weight")).alias("__num"),
-            F.sum("new_paid_weight").alias("__den")]
+            F.sum(F.when(valued, F.col("new_paid_weight"))).alias("__den")]
     out = df.groupBy("initial_acquisition_channel").agg(*aggs) if by_channel else df.agg(*aggs)
     return out.withColumn("expected_clv", ratio(F.col("__num"), F.col("__den"))).drop("__num", "__den")
 

@@ -80,10 +80,10 @@ def dq_invalid_numeric(stg: dict[str, DataFrame], typed: TypedModels) -> DataFra
 
 def dq_unknown_reference(stg: dict[str, DataFrame], typed: TypedModels) -> DataFrame:
     digits = r"\A[0-9]+\z"
-    known = stg["dim_campaign"].where(F.trim("campaign_id").rlike(digits)).select(
-        F.trim("campaign_id").cast("decimal(38,0)").alias("__known")).distinct()
-    asg = stg["fact_campaign_assignment"].where(F.trim("campaign_id").rlike(digits)) \
-        .withColumn("__num", F.trim("campaign_id").cast("decimal(38,0)"))
+    # Ids of any length are compared as text without leading zeros.
+    number = F.regexp_replace(F.trim("campaign_id"), r"\A0+(?=[0-9])", "")
+    known = stg["dim_campaign"].where(F.trim("campaign_id").rlike(digits)).select(number.alias("__known")).distinct()
+    asg = stg["fact_campaign_assignment"].where(F.trim("campaign_id").rlike(digits)).withColumn("__num", number)
     unknown = asg.join(known, F.col("__num") == F.col("__known"), "left_anti")
     return _issues("fact_campaign_assignment", unknown, F.lit(True), "campaign_id", "unknown_reference",
                    F.col("campaign_id"), typed["fact_campaign_assignment"])

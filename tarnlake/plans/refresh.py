@@ -111,11 +111,12 @@ def analytics_transform(staging: dict[str, DataFrame], warehouse: Warehouse, run
         path = f"{warehouse.root}/{run}/{name}"
         df.write.mode("errorifexists").parquet(path)
         written[name] = spark.read.parquet(path)
-    broken = V.audit_constraints(written).limit(20).collect()
-    orphans = V.audit_lineage(written, written[LEDGER_TABLE], staging).limit(20).collect()
-    if broken or orphans:
-        raise PublishBlocked(f"audits failed: constraints={[tuple(r) for r in broken]} "
-                             f"lineage={[tuple(r) for r in orphans]}")
+    audits = {"constraints": V.audit_constraints(written),
+              "lineage": V.audit_lineage(written, written[LEDGER_TABLE], staging)}
+    failed = [f"{name}: {found}" for name, rows in audits.items()
+              if (found := I.written_report(rows, f"{warehouse.root}/{run}/failed_{name}", rows.columns[:2]))]
+    if failed:
+        raise PublishBlocked("audits failed: " + "; ".join(failed))
     warehouse.publish(run)
     rows = [(name, written[name].count()) for name in PUBLISHED_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

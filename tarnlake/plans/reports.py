@@ -219,7 +219,10 @@ def campaign_incremental_performance(arms: DataFrame, days: DataFrame) -> DataFr
         _arm("holdout", "realized_contribution_90d").alias("__h_con"),
     )
     spend = window_spend(w.select(*keys, "measurement_window_start", "measurement_window_end_exclusive"), days)
-    j = w.join(spend, keys, "left")
+    # A malformed window has a null id and still gets its row: no days, none missing.
+    spend = spend.select(*[F.col(k).alias(f"__{k}") for k in keys], "spend", "missing_spend_days")
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    j = w.join(spend, same[0] & same[1], "left")
     lift = ratio(F.col("treatment_conversions_30d"), F.col("treatment_eligible_30d")) - \
         ratio(F.col("holdout_conversions_30d"), F.col("holdout_eligible_30d"))
     lift = F.when(F.col("is_measurement_window_final_30d"), lift)

@@ -1,14 +1,13 @@
 """Structured Streaming version of the incremental load.
 
 The page archive is read as a file stream (whole files, any order, any
-batching). Each micro-batch adds its files to a held-back set; a run is
-released once every table it has pages for forms a full chain (pages 1..n
-with only the last one saying ``has_more`` false). Released runs are loaded
-in extraction order with the batch loader, so validation, first-copy
-deduplication and the staging-before-manifest write order are the same as
-in batch. A rejected run adds nothing. Progress lives in the stream
-checkpoint and in the store: a batch replayed after a failure rewrites the
-same run folders, so every page is loaded exactly once.
+batching). Micro-batches only keep their files; once the stream has read all
+that is there, every run is judged whole, in extraction order, by the batch
+loader. So validation, first-copy deduplication and the order of writes are
+those of a batch load, and a rejected run adds nothing, however its files were
+spread over batches. Runs without their last pages wait for a later trigger. A
+batch replayed after a failure rewrites its own folder, and a committed run is
+not loaded again.
 """
 
 from __future__ import annotations
@@ -32,42 +31,31 @@ def _complete_runs(pages: DataFrame) -> list[str]:
 
 
 class StreamLoader:
-    """``foreachBatch`` handler holding back incomplete runs and loading complete ones."""
+    """``foreachBatch`` handler that keeps the files of each batch, and loads runs when the input has ended."""
 
     def __init__(self, store: I.StagingStore, loaded_at, pending_root: str):
         self.store = store
         self.loaded_at = loaded_at
         self.pending_root = pending_root
-        self.rejected: list[str] = []
-
-    def _pending(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        path = f"{self.pending_root}"
-        if not I._exists(spark, path):
-            return None
-        df = spark.read.schema("s3_key string, body string, epoch bigint").parquet(path)
-        last = df.where(F.col("epoch") < batch_id).agg(F.max("epoch")).first()[0]
-        return None if last is None else df.where(F.col("epoch") == last).drop("epoch")
+        self.rejected: list[tuple[str, str]] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        held = self._pending(spark, batch_id)
-        files = batch.select("s3_key", "body")
-        if held is not None:
-            files = files.unionByName(held)
-        files = files.dropDuplicates(["s3_key"]).cache()
-        keyed = A.parse_key(files)
-        pages = A.parse_pages(keyed.where(F.col("key_ok") & F.col("s3_key").startswith("raw/incremental/")))
-        ready = _complete_runs(pages.where("is_object"))
-        for run in ready:
-            try:
-                I.daily_incremental_load(files, self.store, run, self.loaded_at,
-                                         batch=f"{run}-e{batch_id:08d}").collect()
-            except I.LoadRejected as err:
-                self.rejected.append((run, str(err)))
-        keep = F.col("key_ok") & ~F.col("run_id").isin(ready) if ready else F.col("key_ok")
-        rest = keyed.where(keep)
-        rest.select("s3_key", "body").write.mode("overwrite").parquet(f"{self.pending_root}/epoch={batch_id}")
-        files.unpersist()
+        batch.select("s3_key", "body").write.mode("overwrite").parquet(f"{self.pending_root}/epoch={batch_id}")
+
+    def load_complete_runs(self) -> None:
+        """Judge and load every complete run that is not committed yet, the oldest first."""
+        spark = self.store.spark
+        if not I._exists(spark, self.pending_root):
+            return
+        files = spark.read.schema("s3_key string, body string, epoch bigint").parquet(self.pending_root)
+        files = files.drop("epoch").dropDuplicates(["s3_key"])
+        pages = A.parse_pages(A.parse_key(files).where("key_ok AND s3_key LIKE 'raw/incremental/%'"))
+        for run in _complete_runs(pages.where("is_object")):
+            if not self.store.committed(run):
+                try:
+                    I.daily_incremental_load(files, self.store, run, self.loaded_at)
+                except I.LoadRejected as problem:
+                    self.rejected.append((run, str(problem)))
 
 
 def archive_stream(spark: SparkSession, archive_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -95,6 +83,7 @@ def stream_staging_ingest(spark: SparkSession, archive_root: str, store: I.Stagi
     query = (files.writeStream.foreachBatch(loader).option("checkpointLocation", f"{checkpoint}/stream")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    loader.load_complete_runs()
     loaded = store.added_manifest()
     added = None
     for t in T.SOURCE_TABLES:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnlake.session import configure
+
 # The seven source tables in load order.
 SOURCE_TABLES = (
     "dim_plan",
@@ -133,8 +135,8 @@ def manifest_ddl() -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<folder>/<name>.parquet``, with the session set to UTC as every job needs it."""
+    return configure(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_staging(spark: SparkSession, folder: str, table: str) -> DataFrame:
