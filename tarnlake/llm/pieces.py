@@ -57,6 +57,8 @@ class Vocabulary:
         scores = {piece: model.get_score(i) for piece, i in plain.items()}
         if len(set(scores.values())) == len(scores) and all(s == int(s) for s in scores.values()):
             scores = {piece: -math.log(10 - s) for piece, s in scores.items()}
+        # Scores of few binary places add up exactly, so equal paths stay equal wherever a window began.
+        scores = {piece: round(s * 65536) / 65536 for piece, s in scores.items()}
         return cls(plain, scores, tuple(raw[b] for b in range(256)))
 
     @cached_property
