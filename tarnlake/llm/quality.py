@@ -99,7 +99,7 @@ def train_on(documents: DataFrame, labels: DataFrame, label: str = "quality", sa
     """
     wanted = (labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    known = documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "label")
+    known = documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("text", "label")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
