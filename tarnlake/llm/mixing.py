@@ -18,6 +18,7 @@ MOST_COPIES = 3
 WEIGHTS = [1, 2, 3]
 SEED = 20
 BIN_BITS = 14
+MOST_SENT = 100_000
 
 
 def words_in(text: Column) -> Column:
@@ -58,7 +59,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def plan(sizes: DataFrame) -> DataFrame:
-    """Per source: size, target, whole copies of each document and where its sample ends.
+    """Per source (``of``): size, target, whole copies of each document and where its sample ends.
 
     ``sizes`` has ``doc_id``, ``source`` and ``size``. The end is found in two
     steps that never sort a source in one task: sums over slices of the ranking
@@ -70,7 +71,10 @@ def plan(sizes: DataFrame) -> DataFrame:
         targets.withColumn("copies", whole.cast("bigint"))
         .withColumn("left", F.col("target") - F.col("copies") * F.col("source_size"))
         .withColumn("chance", F.when(F.col("source_size") > 0, F.col("left") / F.col("source_size")).otherwise(0.0)))
-    ranked = (sizes.where("size > 0").join(targets.where("left > 0").select("source", "left", "chance"),
+    # One row per source: sent to every task if there are few, so that a hot source stays where its documents are.
+    few = targets.count() <= MOST_SENT
+    open_ = targets.where("left > 0").select("source", "left", "chance")
+    ranked = (sizes.where("size > 0").join(F.broadcast(open_) if few else open_,
                                            sizes.source.eqNullSafe(targets.source))
               .select(sizes.source, "left", "size", "doc_id", rank("doc_id", "chance").alias("rank")))
     # odds / (1 + odds) runs from 0 to 1 in the order of the ranking, which gives slices of bounded number.
@@ -85,8 +89,9 @@ def plan(sizes: DataFrame) -> DataFrame:
     ends = (last.withColumn("middle", F.col("before") + F.sum("size").over(order) - F.col("size") / 2)
             .groupBy("source", "slice").agg(F.max(F.when(F.col("middle") <= F.col("left"), F.struct("rank", "doc_id"))).alias("end")))
     ends = ends.select(F.col("source").alias("of"), "slice", "end")
-    return (targets.join(ends, F.col("source").eqNullSafe(F.col("of")), "left")
-            .select("source", "source_size", "target", "copies", "chance", "slice", "end"))
+    plans = (targets.join(ends, F.col("source").eqNullSafe(F.col("of")), "left")
+             .select(F.col("source").alias("of"), "source_size", "target", "copies", "chance", "slice", "end"))
+    return F.broadcast(plans) if few else plans
 
 
 def rank(doc_id: str, chance: str) -> Column:
@@ -107,7 +112,7 @@ def copies_of(doc_id: str = "doc_id") -> Column:
 def mix_report(documents: DataFrame) -> DataFrame:
     """Each document's size, its source's size and target, and the words that the mix takes of it."""
     sizes = stored(documents.select("doc_id", "source", words_in(F.col("text")).alias("size")))
-    plans = plan(sizes).withColumnRenamed("source", "of")
+    plans = plan(sizes)
     return (sizes.join(plans, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * copies_of()).alias("taken")))
 
@@ -119,7 +124,7 @@ def mix(documents: DataFrame) -> DataFrame:
     like others. Rows that repeat an id are ranked alike.
     """
     sizes = stored(documents.select("doc_id", "source", words_in(F.col("text")).alias("size")))
-    plans = plan(sizes).withColumnRenamed("source", "of")
+    plans = plan(sizes)
     rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "source")
     taken = rows.join(plans, F.col("source").eqNullSafe(F.col("of"))).withColumn("times", copies_of())
     repeated = taken.where("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
