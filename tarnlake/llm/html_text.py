@@ -9,7 +9,7 @@ at once, so a block without clear signs goes with its surroundings.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -61,6 +61,7 @@ class _Page:
         self.blocks: list[Block] = []
         # Open elements: name, score of the surroundings, whether text is unseen, number.
         self.open: list[tuple[str, float, bool, int]] = [("", 0.0, False, 0)]
+        self.inside: Counter[str] = Counter()
         self.links = self.count = 0
         self.current: Block | None = None
         at, tag = 0, TAG.search(html)
@@ -90,6 +91,7 @@ class _Page:
             self.current.parts.append(" ")
         if tag == "body":
             self.open, self.links = self.open[:1], 0
+            self.inside.clear()
         if tag in VOID:
             return
         _, place, unseen, _ = self.open[-1]
@@ -99,13 +101,17 @@ class _Page:
             place += NAMED[0] * bool(words & BOILERPLATE) or NAMED[1] * bool(words & CONTENT)
         self.count += 1
         self.links += tag == "a"
+        self.inside[tag] += 1
         self.open.append((tag, place, unseen or tag in UNSEEN, self.count))
 
     def _close(self, tag: str) -> None:
+        if not self.inside[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 if self.links:
                     self.links -= sum(t == "a" for t, *_ in self.open[i:])
+                self.inside.subtract(t for t, *_ in self.open[i:])
                 del self.open[i:]
                 return
 

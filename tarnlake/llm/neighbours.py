@@ -134,6 +134,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     are null, zero or have null or infinite components take no part, nor do
     rows without an id. Equal vectors of a shard are one node of its graph,
     which stands for the ``k + 1`` smallest ids, as no answer can hold more.
+    Vectors of different lengths have no product and are never compared.
 
     Queries meet the shards in blocks; a task holds one shard and one block.
     """
@@ -142,7 +143,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     counts = good.agg(F.count("*").alias("rows"), F.sum(F.col("asks").cast("int")).alias("asked")).first()
     shards, groups = -(-counts.rows // SHARD) or 1, -(-(counts.asked or 0) // QUERIES) or 1
     place = F.xxhash64("vec_id")
-    dealt = good.withColumn("shard", F.pmod(place, F.lit(shards)).cast("int"))
+    first = F.size("embedding").cast("bigint") * shards
+    dealt = good.withColumn("shard", first + F.pmod(place, F.lit(shards)))
 
     def index(table: pa.Table) -> pa.Table:
         points, ids = _matrix(table["embedding"], table.num_rows), table["vec_id"].to_numpy()
@@ -155,14 +157,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
         nodes = points[order[first]][mixed]
         levels = build(_filled(nodes))
         links = [[level[i // STEP_DOWN**n] for n, level in enumerate(levels) if i % STEP_DOWN**n == 0] for i in range(len(nodes))]
-        return pa.table({"shard": pa.array(np.full(len(nodes), table["shard"][0].as_py(), np.int32)), "node": pa.array(np.arange(len(nodes), dtype=np.int32)),
+        return pa.table({"shard": pa.array(np.full(len(nodes), table["shard"][0].as_py(), np.int64)), "node": pa.array(np.arange(len(nodes), dtype=np.int32)),
                          "ids": pa.array([same[i] for i in mixed], pa.list_(pa.int64())), "embedding": pa.array(list(nodes)),
                          "links": pa.array([np.concatenate(own) for own in links], pa.list_(pa.int32()))})
 
     graph = stored(dealt.select("shard", "vec_id", "embedding").groupBy("shard").applyInArrow(
-        index, "shard int, node int, ids array<bigint>, embedding array<double>, links array<int>"))
+        index, "shard bigint, node int, ids array<bigint>, embedding array<double>, links array<int>"))
     asked = (dealt.where("asks").select("vec_id", "embedding", F.pmod(F.shiftright(place, 20), F.lit(groups)).cast("int").alias("block"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+             .withColumn("shard", F.explode(F.sequence(first, first + (shards - 1)))))
     spread = graph.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:

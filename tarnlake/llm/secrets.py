@@ -13,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -101,9 +103,10 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 def random_tokens(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, float]]:
     """(start, end, evidence) of long tokens outside known secrets that pass the battery."""
+    starts, reached = [a for a, *_ in known], [0, *accumulate((b for _, b, _ in known), max)]
     for match in TOKEN.finditer(text):
         start, end = match.span()
-        if not any(a < end and start < b for a, b, _ in known):
+        if reached[bisect_left(starts, end)] <= start:
             chance, evidence = randomness(match[0])
             if chance >= LEAST_CHANCE and evidence > 0:
                 yield start, end, min(evidence, MOST_EVIDENCE)

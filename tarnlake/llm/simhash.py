@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnlake.llm.components import connected, local_roots
@@ -144,38 +144,58 @@ def _edges(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         [pa.array(prints[moved].view(np.int64)), pa.array(prints[roots[moved]].view(np.int64))], ["a", "b"])
 
 
-def group_near_copies(documents: DataFrame) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for each row of ``documents``.
-
-    ``component_id`` is the smallest ``doc_id`` reachable over links. Texts
-    without words, null or empty, have fingerprint zero and link like others.
-    Exact copies share a fingerprint and are one node of the graph, however
-    many they are; repeated rows each get their row back.
-    """
+def _signed(documents: DataFrame) -> DataFrame:
+    """(doc_id, copy, print): the id, a hash of the exact text and the fingerprint of each row."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in blocks(batch, "text"):
                 prints = pa.array(fingerprints(data, offsets).view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows], prints], ["doc_id", "print"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows], batch.column("copy")[rows], prints], ["doc_id", "copy", "print"])
+
+    return stored(documents.select("doc_id", F.xxhash64("text").alias("copy"), "text")
+                  .mapInArrow(sign, f"doc_id {kind}, copy bigint, print bigint"))
 
-    signed = stored(documents.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, print bigint"))
-    nodes = stored(signed.groupBy("print").agg(F.min("doc_id").alias("least")))
+
+def _grouped(signed: DataFrame, least: Column) -> tuple[DataFrame, DataFrame]:
+    """(print, root) of every fingerprint, and (root, least): an aggregate over each group that combines by minimum."""
+    nodes = stored(signed.groupBy("print").agg(least.alias("least")))
     part = [F.shiftrightunsigned("print", at).bitwiseAND((1 << size) - 1) for at, size in RING]
     keys = [F.lit((2 * i + k - 1) << 26) + F.shiftleft(part[i], 13) + part[(i + k) % 5] for i in range(5) for k in (1, 2)]
     keyed = nodes.select("print", F.explode(F.array(*keys)).alias("key"))
     edges = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_link_buckets, "a bigint, b bigint")
     rooted = (nodes.join(connected(edges).withColumnRenamed("node", "print"), "print", "left")
               .select("print", "least", F.coalesce("root", "print").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(smallest, "root").select("print", "component_id")
+    return rooted.select("print", "root"), rooted.groupBy("root").agg(F.min("least").alias("least"))
+
+
+def group_near_copies(documents: DataFrame) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for each row of ``documents``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links. Texts
+    without words, null or empty, have fingerprint zero and link like others.
+    Exact copies share a fingerprint and are one node of the graph, however
+    many they are; repeated rows each get their row back.
+    """
+    signed = _signed(documents)
+    rooted, smallest = _grouped(signed, F.min("doc_id"))
+    named = rooted.join(smallest, "root").select("print", F.col("least").alias("component_id"))
     return signed.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with the smallest ``doc_id`` of each group only, once."""
-    groups = group_near_copies(documents)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``documents`` for each group: that with the smallest ``doc_id``.
+
+    A row without an id stays only if its group has no row with one. Rows are
+    told apart by id and text, so different texts under one id, or without
+    any, each keep their own group's place. All columns stay, whatever their names.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "copy")
+    chosen = _grouped(_signed(documents), F.min(row))[1].select(F.struct("least.doc_id", "least.copy").alias("key"))
+    names = documents.columns
+    doc_id, text = (F.col(f"c{names.index(c)}") for c in ("doc_id", "text"))
+    keyed = documents.toDF(*(f"c{i}" for i in range(len(names)))).withColumn(
+        "key", F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("copy")))
+    return keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).drop("key").toDF(*names)

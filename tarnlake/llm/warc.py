@@ -68,15 +68,19 @@ def _record(fields: dict[str, object], block: bytes) -> str:
 
 
 def page_records(page_id: int, url: str | None, html: str | None, response: int, segment_bytes: int) -> Iterator[str]:
-    """Records of one page: its response in segments, or a revisit of page ``response``."""
+    """Records of one page: its response in segments, or a revisit of page ``response``.
+
+    Records are named by page id and payload, so pages that share an id by mistake stay apart.
+    """
     payload = (html or "").encode()
+    sha = payload_digest(payload)
     target = "".join(c if c > " " else "%20" for c in url or "") or None
-    name = f"<urn:page:{page_id}>"
+    name = f"<urn:page:{page_id}:{sha}>"
     shared = {"WARC-Target-URI": target, "WARC-Date": "1970-01-01T00:00:00Z", "Content-Type": "application/http; msgtype=response"}
-    digest = {"WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
+    digest = {"WARC-Payload-Digest": f"sha1:{sha}"}
     if page_id != response:
         yield _record({"WARC-Type": "revisit", "WARC-Record-ID": name, **shared, **digest,
-                       "WARC-Refers-To": f"<urn:page:{response}>",
+                       "WARC-Refers-To": f"<urn:page:{response}:{sha}>",
                        "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"},
                       f"HTTP/1.1 200 OK\r\nContent-Length: {len(payload)}\r\n\r\n".encode())
         return
@@ -86,7 +90,7 @@ def page_records(page_id: int, url: str | None, html: str | None, response: int,
     yield _record({"WARC-Type": "response", "WARC-Record-ID": name, **shared, **digest,
                    "WARC-Segment-Number": 1 if numbered else None}, pieces[0])
     for number, piece in enumerate(pieces[1:], 2):
-        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page_id}:{number}>", "WARC-Target-URI": target,
+        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page_id}:{sha}:{number}>", "WARC-Target-URI": target,
                        "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number,
                        "WARC-Segment-Total-Length": len(block) if number == len(pieces) else None}, piece)
 
@@ -152,6 +156,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Segments are joined across files. A segment that is missing, a total
     length or a payload digest that does not agree fails the read and names
     the record. Revisits carry no payload of their own, only its digest and length.
+    A page that was written several times comes back as often.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
 
@@ -180,7 +185,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     whole = records.where("segment = 0").select("page_id", "kind", "refers_to", "digest", "length", F.array("block").alias("blocks"), F.lit(None).cast("bigint").alias("total"))
     parts = (records.where("segment > 0").groupBy("origin").agg(
         F.first("page_id").alias("page_id"), F.max("digest").alias("digest"), F.max("total").alias("total"),
-        F.sort_array(F.collect_set(F.struct("segment", "block"))).alias("parts")))
+        F.sort_array(F.collect_set(F.struct("segment", "block"))).alias("parts"), F.count_if(F.col("segment") == 1).alias("times"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("times", F.lit(1)).cast("int")))))
     parts = parts.select("page_id", F.lit("response").alias("kind"), F.lit(None).cast("bigint").alias("refers_to"), "digest",
                          F.lit(None).cast("bigint").alias("length"), F.col("parts.block").alias("blocks"), "total")
 

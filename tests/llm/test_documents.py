@@ -96,6 +96,17 @@ def test_near_copies_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+def test_one_of_each_group_stays_without_or_with_shared_ids(spark):
+    texts = ["a first text about bees and what they do all day", "quite another one on ships that cross the sea", "nothing in common with the rest of them here"]
+    rows = [(None, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (None, None), (None, "")]
+    frame = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id bigint, text string, key int, c0 int")
+    kept = simhash.keep_one_of_each(frame)
+    assert kept.columns == frame.columns
+    got = [(r.doc_id, r.text or "") for r in kept.collect()]
+    assert sorted(got, key=str) == sorted([(7, texts[0]), (None, texts[1]), (7, texts[2]), (None, "")], key=str)
+    assert simhash.keep_one_of_each(frame.limit(0)).count() == 0
+
+
 def test_crowded_buckets_link_like_small_ones():
     draw = np.random.default_rng(2)
     flips = np.uint64(1) << draw.integers(0, 64, (3000, 6)).astype(np.uint64)
@@ -124,6 +135,16 @@ def test_secrets_are_found_counted_and_hidden(spark):
     assert len(hidden) == len(texts)
 
 
+def test_random_tokens_inside_known_secrets_are_not_found_again():
+    draw = random.Random(9)
+    # Made-up credentials for the test.
+    tokens = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40)) for _ in range(300)]
+    text = " ".join(f"token={t}" if i % 2 else t for i, t in enumerate(tokens))
+    known = secrets.known_secrets(text)
+    found = [text[a:b] for a, b, _ in secrets.random_tokens(text, known)]
+    assert len(known) == 150 and set(found) <= set(tokens[::2]) and len(found) > 130
+
+
 def test_mix_meets_its_targets_and_reruns_agree(spark):
     draw = random.Random(1)
     rows = [(i, "w " * draw.randint(0, 30), source, 1, "r") for i, source in enumerate(["a"] * 2000 + ["b"] * 500 + [None] * 40)]

@@ -61,6 +61,26 @@ def test_archives_give_every_page_back(spark):
         assert got[i].payload is None if got[i].kind == "revisit" else bytes(got[i].payload) == payload
 
 
+def test_pages_that_share_an_id_stay_apart(spark):
+    long = ["a" * 5000, "b" * 4000]
+    rows = [(1, None, long[0]), (1, None, long[1]), (1, None, long[0]), (1, None, "x"), (1, None, "x")]
+    folder = run_folder(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder, segment_bytes=1000)
+    got = warc.read_archives(spark, folder).collect()
+    assert sorted(bytes(r.payload).decode() for r in got) == sorted(html for *_, html in rows)
+
+
+def test_deep_and_unclosed_elements():
+    html = "<body>" + "<b>" * 50_000 + "</i>" * 50_000 + "<p>The text itself is still found, as any reader would."
+    assert html_text.main_text(html) == "The text itself is still found, as any reader would."
+
+
+def test_vectors_of_other_lengths_are_not_compared(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 2.0]), (2, [3.0]), (20, [1.0]), (21, [2.0, 0.0])]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 20 == 0, 20)
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 1, 21, 2.0), (0, 2, 1, 1.0), (20, 1, 2, 3.0)]
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(3)
     points = draw.normal(size=(1200, 12)) * draw.uniform(0.5, 2, (1200, 1))
