@@ -97,6 +97,7 @@ def value_checks() -> dict[str, list[tuple[str, Column]]]:
         ],
         "fact_campaign_assignment": [
             ("assignment_id_not_blank", F.trim("assignment_id") != ""),
+            ("prospect_key_not_blank", F.trim("prospect_key") != ""),
             ("window_id_shape", F.col("measurement_window_id").rlike(r"\A[0-9]{4}_Q[1-4]\z")),
             ("arm_known", _in("assignment_arm", T.ASSIGNMENT_ARMS)),
             ("exposure_not_before_assignment", F.col("first_exposed_at") >= F.col("assigned_at")),
@@ -132,7 +133,7 @@ def audit_constraints(models: dict[str, DataFrame]) -> DataFrame:
         for k in keys:
             not_null = not_null | F.col(k).isNull()
         rules = [("primary_key_not_null", not_null)]
-        lineage = LINEAGE_NOT_NULL if table != "data_quality_issue" else ["source_s3_key", "detected_at"]
+        lineage = LINEAGE_NOT_NULL if table != "data_quality_issue" else ["source_s3_key", "source_run_id", "detected_at"]
         rules += [(f"{c}_not_null", F.col(c).isNull()) for c in lineage if c in df.columns]
         rules += [(rule, ~holds) for rule, holds in value_checks().get(table, [])]
         counts = df.agg(*[F.count_if(F.coalesce(v, F.lit(False))).alias(f"r{i}") for i, (_, v) in enumerate(rules)])
