@@ -145,7 +145,7 @@ def monthly_contribution(periods: DataFrame, payments: DataFrame, plans: DataFra
         .alias("effective_charge_revenue"),
         F.sum(F.when(F.col("payment_type") == "refund", F.col("effective_amount"))).alias("effective_refund_amount"),
         F.sum("effective_amount").alias("effective_net_revenue"),
-        F.count_if(F.col("is_imputed")).alias("imputed_amount_events"),
+        F.count_if(F.col("amount").isNull()).alias("imputed_amount_events"),
         F.count(F.lit(1)).alias("succeeded_payment_events"),
     )
     cost = service_cost_monthly(periods, plans, cutoff)

@@ -59,12 +59,15 @@ def conformed_plan(stg: DataFrame) -> DataFrame:
     )
 
 
-def conversion_event(raw_event: str | Column, objective: Column) -> Column:
-    """Delivered conversion event, or the one implied by the objective when null."""
+def conversion_event(raw_event: str, objective: Column) -> Column:
+    """Delivered conversion event; the one implied by the objective if none was delivered.
+
+    A blank or unknown text was delivered, so it becomes null and is not derived.
+    """
     event = C.category(raw_event, T.CONVERSION_EVENTS)
     derived = F.when(objective == "acquisition", F.lit(T.OBJECTIVE_EVENT["acquisition"])) \
         .when(objective == "free-to-paid conversion", F.lit(T.OBJECTIVE_EVENT["free-to-paid conversion"]))
-    return F.coalesce(event, derived)
+    return F.when(F.col(raw_event).isNull(), derived).otherwise(event)
 
 
 def conformed_campaign(stg: DataFrame) -> DataFrame:
@@ -148,8 +151,8 @@ def conformed_daily(stg: DataFrame) -> DataFrame:
 
 
 def exposure(first_exposed_at: Column, assigned_at: Column) -> Column:
-    """Exposure kept only when it is at or after a known assignment time."""
-    return F.when(assigned_at.isNotNull() & (first_exposed_at >= assigned_at), first_exposed_at)
+    """Exposure, unless it lies before the assignment; kept if the assignment time is unknown."""
+    return F.when(assigned_at.isNull() | (first_exposed_at >= assigned_at), first_exposed_at)
 
 
 def conformed_assignment(stg: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def test_monthly_payments_and_clv_match_direct_evaluation(spark, odd):
         cur = expected.setdefault(key, [0, 0, 0])
         cur[0] += eff or 0
         cur[1] += 1
-        cur[2] += p.amount is None and eff is not None
+        cur[2] += p.amount is None
     got = {(r.customer_id, r.month_start): [r.effective_net_revenue, r.succeeded_payment_events, r.imputed_amount_events]
            for r in snap["monthly_contribution"].collect() if r.succeeded_payment_events}
     assert got == expected

@@ -3,6 +3,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tarnlake.functions import conform as C
+from tarnlake.plans.typed import conversion_event, exposure
 
 
 def one_col(spark, values):
@@ -64,3 +65,14 @@ def test_no_python_in_plans(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_cross_column_rules_tell_missing_from_unreadable(spark):
+    df = spark.createDataFrame(
+        [(None, "acquisition", None, "2025-01-02"), (" ", "acquisition", "2025-01-03", "2025-01-02"),
+         ("sale", "acquisition", "2025-01-02", "2025-01-02"), ("registration", "free-to-paid conversion", "2025-01-02", None)],
+        "event string, objective string, assigned string, exposed string")
+    got = df.select(conversion_event("event", F.col("objective")).alias("event"),
+                    exposure(F.to_date("exposed"), F.to_date("assigned")).cast("string").alias("exposed")).collect()
+    assert [r.event for r in got] == ["registration", None, None, "registration"]
+    assert [r.exposed for r in got] == ["2025-01-02", None, "2025-01-02", None]
