@@ -196,6 +196,7 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     chosen = _grouped(_signed(documents), F.min(row))[1].select(F.struct("least.doc_id", "least.copy").alias("key"))
     names = documents.columns
     doc_id, text = (F.col(f"c{names.index(c)}") for c in ("doc_id", "text"))
+    # Both keys have one type, so that the join and the last step share one shuffle of the texts.
     keyed = documents.toDF(*(f"c{i}" for i in range(len(names)))).withColumn(
-        "key", F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("copy")))
+        "key", F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("copy")).cast(chosen.schema["key"].dataType))
     return keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).drop("key").toDF(*names)
