@@ -18,6 +18,7 @@ from tarnlake.operators import temporal as E
 from tarnlake.sources import archive as A
 from tarnlake.operators.dedup import delivery_counts, resolve_reference
 from tarnlake.plans import ingest as I
+from tarnlake.plans import insights
 from tarnlake.plans import measures as M
 from tarnlake.plans import models as FM
 from tarnlake.plans import quality as Q
@@ -442,6 +443,34 @@ campaign_incremental_performance = _report("campaign_incremental_performance")
 data_quality_summary = _report("data_quality_summary")
 
 
+# ---------------------------------------------------------------- drill-downs
+
+def payment_recovery_by_attempt(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment recovery by failure month and retry attempt number."""
+    snap = snapshot(spark, folder)
+    return insights.payment_recovery_by_attempt(snap["fact_payment"], snap["payment_recovery_episodes"], snap["dim_customer"])
+
+
+def signup_to_paid_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of new customers who start paying within 7, 30 and 90 days."""
+    snap = snapshot(spark, folder)
+    return insights.signup_to_paid_conversion(snap["dim_customer"], snap["customer_paid_cohort"], snap["reporting_cutoff"])
+
+
+def recurring_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly recurring revenue from opening to closing."""
+    snap = snapshot(spark, folder)
+    return insights.recurring_revenue_bridge(snap["customer_paid_cohort"], snap["fact_subscription_period"],
+                                             snap["dim_plan"], snap["reporting_cutoff"])
+
+
+def audit_metric_assumptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of what churn, value and lift figures take for granted."""
+    snap = snapshot(spark, folder)
+    return insights.audit_metric_assumptions(snap["fact_subscription_period"], snap["fact_payment"], snap["dim_plan"],
+                                             snap["fact_campaign_assignment"], snap["dim_campaign"])
+
+
 # ---------------------------------------------------------------- quality
 
 def _issues_job(fn, needs_typed: bool = True):
