@@ -6,6 +6,10 @@ the alphabet (chi-squared), runs above and below the middle of the alphabet,
 and correlation of neighbours. And its evidence against ordinary text, which
 grows with its length, is strong enough to keep the expected share of false
 finds over the whole corpus below a given rate.
+
+A secret is often joined to a name or a path, as in ``NAME=secret``. So each
+stretch between separators that reads less like text than its surroundings is
+tested as a token of its own.
 """
 
 from __future__ import annotations
@@ -28,7 +32,15 @@ KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_LENGTH)
+#: What stands between equals signs; those that nothing follows are padding and belong to it.
+VALUE = re.compile(r"([A-Za-z0-9+/_-]+)(?:=++(?![A-Za-z0-9+/_-]))?")
+#: Parts of a value whose characters fit into one encoding.
+PARTS = [re.compile("[A-Za-z0-9+/]+"), re.compile("[A-Za-z0-9_-]+")]
+WORD = re.compile("[A-Za-z0-9]+")
+#: First characters of words from which a long enough token can start.
+START = re.compile("(?<![A-Za-z0-9])[A-Za-z0-9](?=[A-Za-z0-9+/_=-]{%d})" % (LEAST_LENGTH - 1))
 KEYWORDS = [b"passw", b"secret", b"token", b"api"]
 
 #: Alphabets in the order in which they are tried.
@@ -43,6 +55,8 @@ ORDINARY = [("abcdefghijklmnopqrstuvwxyz", 0.9), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ",
 _ORDINARY = {c: math.log10(share / len(group)) for group, share in ORDINARY for c in group}
 LEAST_CHANCE = 0.01
 MOST_EVIDENCE = 400
+#: A stretch ends where what follows is likelier as text by this power of ten.
+TEXT_AHEAD = 1.0
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -101,15 +115,58 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found + [(m.start(), m.end(), 2) for m in HEX.finditer(text)])
 
 
+def _stretches(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Spans of words between separators, without the words at which ordinary text begins."""
+    first, last, total, best = start, start, 0.0, 0.0
+    for word in WORD.finditer(text, start, end):
+        if first is None:
+            first = word.start()
+        ordinary = max(sum(_ORDINARY[c] for c in style) for style in (word[0], word[0].swapcase()))
+        total -= len(word[0]) * math.log10(64) + ordinary
+        if total < best - TEXT_AHEAD:
+            yield first, last
+            first, last, total, best = None, 0, 0.0, 0.0
+        else:
+            last, best = word.end(), max(best, total)
+    if first is not None:
+        yield first, end
+
+
 def random_tokens(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, float]]:
-    """(start, end, evidence) of long tokens outside known secrets that pass the battery."""
+    """(start, end, evidence) of long tokens outside known secrets that pass the battery.
+
+    A part of a value that passes stays whole, so that no piece of a secret is
+    left out, with the evidence of its strongest stretch. If it fails, its
+    stretches count.
+    """
     starts, reached = [a for a, *_ in known], [0, *accumulate((b for _, b, _ in known), max)]
-    for match in TOKEN.finditer(text):
-        start, end = match.span()
-        if reached[bisect_left(starts, end)] <= start:
-            chance, evidence = randomness(match[0])
-            if chance >= LEAST_CHANCE and evidence > 0:
-                yield start, end, min(evidence, MOST_EVIDENCE)
+
+    def passed(start: int, end: int, value: re.Match[str]) -> list[tuple[float, int, int]]:
+        end = value.end() if end == value.end(1) else end
+        if end - start < LEAST_LENGTH or reached[bisect_left(starts, end)] > start:
+            return []
+        chance, evidence = randomness(text[start:end])
+        return [(min(evidence, MOST_EVIDENCE), start, end)] if chance >= LEAST_CHANCE and evidence > 0 else []
+
+    for token in TOKEN.finditer(text):
+        for value in VALUE.finditer(text, *token.span()):
+            found = []
+            one = any(kind.fullmatch(value[1]) for kind in PARTS)
+            for part in [value.span(1)] if one else {m.span() for kind in PARTS for m in kind.finditer(text, *value.span(1))}:
+                whole = passed(*part, value)
+                pieces = [p for span in _stretches(text, *part) if span != part for p in passed(*span, value)]
+                found += [(max(whole + pieces)[0], *whole[0][1:])] if whole else pieces
+            taken: list[tuple[int, int, float]] = []
+            for evidence, start, end in sorted(found, key=lambda f: (-f[0], f[2] - f[1], f[1])):
+                at = bisect_left(taken, (start,))
+                if (at == 0 or taken[at - 1][1] <= start) and (at == len(taken) or taken[at][0] >= end):
+                    taken.insert(at, (start, end, evidence))
+            yield from taken
+
+
+def tested(text: str) -> int:
+    """How many tokens of a text could have been found: one for each word that one can start at."""
+    return sum(sum(1 for _ in START.finditer(text, *token.span())) for token in TOKEN.finditer(text))
 
 
 def _suspects(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -150,7 +207,7 @@ def least_evidence(documents: DataFrame, rate: float = 0.01) -> float:
                     known = known_secrets(text)
                     tokens = list(random_tokens(text, known))
                     np.add.at(counts, [int(10 * e) for *_, e in tokens], 1)
-                    counts[0] += sum(1 for _ in TOKEN.finditer(text)) - len(tokens)
+                    counts[0] += max(tested(text) - len(tokens), 0)
         level = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(level), pa.array(counts[level])], ["level", "found"])
 

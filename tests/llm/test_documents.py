@@ -145,6 +145,19 @@ def test_random_tokens_inside_known_secrets_are_not_found_again():
     assert len(known) == 150 and set(found) <= set(tokens[::2]) and len(found) > 130
 
 
+def test_random_secrets_are_found_beside_names_and_paths(spark):
+    # Made-up credentials for the test.
+    draw = random.Random(12)
+    plain, mixed = secrets.ENCODINGS[3][:62], secrets.ENCODINGS[3]
+    keys = ["".join(draw.choices(plain, k=40)) for _ in range(5)] + ["".join(draw.choices(mixed, k=43)) + "="]
+    forms = ["AWS_SECRET_ACCESS_KEY={}", "?sig={}&x=1", "/srv/my-files/some_folder/{}/index", "see a_long-name/{}.", "user-name={} and more", "SIGNING_KEY={}\n"]
+    texts = [form.format(key) for form, key in zip(forms, keys, strict=True)] + ["/srv/my-files/some_folder/of-other/things=and_more-names/here"]
+    hidden = {r.doc_id: r.text for r in secrets.redact(documents(spark, texts)).collect()}
+    assert [hidden[i] for i in range(len(texts))] == [form.format("[secret]") for form in forms] + texts[-1:]
+    short = "".join(draw.choices(plain, k=14)) + "=="
+    assert [(a, b) for a, b, _ in secrets.random_tokens(f"see {short} here", [])] == [(4, 20)]
+
+
 def test_mix_meets_its_targets_and_reruns_agree(spark):
     draw = random.Random(1)
     rows = [(i, "w " * draw.randint(0, 30), source, 1, "r") for i, source in enumerate(["a"] * 2000 + ["b"] * 500 + [None] * 40)]
