@@ -32,6 +32,7 @@ BOILERPLATE = set("""ad ads advert adverts advertisement banner breadcrumb bread
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 CONTENT = set("article body content entry main post story text".split())
 NAMED = (-9.0, 2.0)
+ARTICLES = ("article", "main")
 NEIGHBOURS = 0.4
 SIBLINGS = 0.6
 
@@ -59,9 +60,11 @@ class _Page:
 
     def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
-        # Open elements: name, score of the surroundings, whether text is unseen, number.
-        self.open: list[tuple[str, float, bool, int]] = [("", 0.0, False, 0)]
+        # Open elements: name, score of the surroundings, whether text is unseen, number, and the
+        # content bonus that boilerplate holds back until an article begins; None: for good.
+        self.open: list[tuple[str, float, bool, int, float | None]] = [("", 0.0, False, 0, 0.0)]
         self.inside: Counter[str] = Counter()
+        self.begun = False
         self.links = self.count = 0
         self.current: Block | None = None
         at, tag = 0, TAG.search(html)
@@ -92,17 +95,28 @@ class _Page:
         if tag == "body":
             self.open, self.links = self.open[:1], 0
             self.inside.clear()
+            self.begun = False
         if tag in VOID:
             return
-        _, place, unseen, _ = self.open[-1]
-        place += ELEMENTS.get(tag, 0.0)
+        _, place, unseen, _, held = self.open[-1]
+        own, words = ELEMENTS.get(tag, 0.0), set()
         if len(attributes) > 4 and tag not in ("html", "body"):
             words = {w for value in NAMES.findall(attributes) for w in re.split("[^a-z]+", value.lower())}
-            place += NAMED[0] * bool(words & BOILERPLATE) or NAMED[1] * bool(words & CONTENT)
+        named = NAMED[0] * bool(words & BOILERPLATE) or NAMED[1] * bool(words & CONTENT)
+        # An article of its own, even if its class says that it has comments or a sidebar.
+        story = tag in ARTICLES and not self.inside["article"] and (named >= 0 or not self.begun or bool(words & CONTENT))
+        if story and held:
+            place, held = place + held, 0.0
+        if min(own, named) <= NAMED[0] and not story and held is not None:
+            # Boilerplate overrides the content around it. Before the article it may be a wrapper of the page.
+            held = None if self.begun else held + max(place, 0.0)
+            place = min(place, 0.0)
+        place += own + named if held is not None else min(own, 0.0) + min(named, 0.0)
+        self.begun |= tag == "article"
         self.count += 1
         self.links += tag == "a"
         self.inside[tag] += 1
-        self.open.append((tag, place, unseen or tag in UNSEEN, self.count))
+        self.open.append((tag, place, unseen or tag in UNSEEN, self.count, held))
 
     def _close(self, tag: str) -> None:
         if not self.inside[tag]:
@@ -116,7 +130,7 @@ class _Page:
                 return
 
     def _text(self, data: str) -> None:
-        _, place, unseen, _ = self.open[-1]
+        _, place, unseen, *_ = self.open[-1]
         if unseen:
             return
         if self.current is None:

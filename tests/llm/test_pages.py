@@ -33,6 +33,18 @@ def test_main_text_without_surroundings(spark):
     assert got == {0: "News & views\n\nFirst one.\n\nSecond bold line.", 1: "", 2: "", 3: ""}
 
 
+def test_boilerplate_inside_the_article_is_left_out():
+    # Made-up sentences for the test.
+    story, other = "The river rose by a metre in one night. " * 6 + "End.", "I have seen this many times before and like to say so. " * 4 + "Bye."
+    for extra in (f'<div class="comments"><p>{other}</p></div>', f"<aside><p>{other}</p></aside>", f"<form><p>{other}</p></form>",
+                  f'<div id="comments"><article class="comment"><div class="text"><div class="content"><p>{other}</p></div></div></article></div>'):
+        for page in ('<main class="content"><article class="post"><p>{0}</p>{1}</article></main>', '<main><article><p>{0}</p></article>{1}</main>'):
+            assert html_text.main_text("<body>" + page.format(story, extra)) == story
+    for page in ('<main><div class="has-sidebar"><article><p>{0}</p></article></div></main>', "<form><main><article><p>{0}</p></article></main></form>",
+                 '<main><article class="post has-comments"><p>{0}</p></article><article class="post has-comments"><p>{0}</p></article></main>'):
+        assert html_text.main_text(page.format(story)) == "\n\n".join([story] * page.count("{0}"))
+
+
 def test_cut_is_minimal():
     draw = np.random.default_rng(6)
     for _ in range(40):
