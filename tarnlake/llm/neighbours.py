@@ -4,7 +4,8 @@ Vectors are dealt to shards of bounded size. Each shard becomes a hierarchy of
 graphs kept as flat neighbour arrays: a search walks down the sparse upper
 levels to a good entry and spreads out from there on the lowest. Nearness is the
 inner product; an extra coordinate that fills every vector of a shard up to one
-length makes the largest product the shortest distance.
+length makes the largest product the shortest distance. Links are chosen by
+distances in double precision, so one very long vector does not blur the others.
 """
 
 from __future__ import annotations
@@ -34,12 +35,12 @@ def usable(vector: Column) -> Column:
 
 def _diverse(near: np.ndarray, close: np.ndarray, points: np.ndarray, links: int) -> np.ndarray:
     """Of each node's candidates, nearest first, those not closer to one already chosen; -1 fills up."""
-    chosen = np.full((len(near), links), -1, np.int32)
+    chosen, half = np.full((len(near), links), -1, np.int32), (points**2).sum(1) / 2
     used = np.zeros(len(near), np.int64)
     for k in range(near.shape[1]):
         at, valid = near[:, k], near[:, k] >= 0
         others = np.where(chosen >= 0, chosen, 0)
-        between = np.einsum("nld,nd->nl", points[others], points[at])
+        between = np.einsum("nld,nd->nl", points[others], points[at]) - half[others] - half[at][:, None]
         open_ = valid & (used < links) & ~((between > close[:, k, None]) & (chosen >= 0)).any(1)
         chosen[open_, used[open_]] = at[open_]
         used += open_
@@ -51,15 +52,17 @@ def build(points: np.ndarray) -> list[np.ndarray]:
 
     Nodes come in random order, so a prefix by stride is a random sample. Each
     node picks diverse links among its nearest, and links back where there is room.
+    Nearness is minus half the squared distance.
     """
     levels, step = [], 1
     while step == 1 or len(points) // step > 1:
         own = np.arange(0, len(points), step, dtype=np.int32)
         part, count = points[own], min(CANDIDATES, len(own) - 1)
+        half = (part**2).sum(1) / 2
         near = np.full((len(own), max(count, 1)), -1, np.int32)
-        close = np.full(near.shape, -np.inf, np.float32)
+        close = np.full(near.shape, -np.inf)
         for at in range(0, len(own) if count else 0, 1024):
-            like = part[at:at + 1024] @ part.T
+            like = part[at:at + 1024] @ part.T - half[at:at + 1024, None] - half
             like[np.arange(len(like)), np.arange(at, at + len(like))] = -np.inf
             top = np.argpartition(-like, count - 1, 1)[:, :count]
             value = np.take_along_axis(like, top, 1)
@@ -89,7 +92,7 @@ def walk(points: np.ndarray, levels: list[np.ndarray], queries: np.ndarray, widt
         links, step = levels[level], STEP_DOWN**level
         found = np.full((len(queries), keep), -1)
         found[:, 0] = entry[:, 0]
-        value = np.full(found.shape, -np.inf, np.float32)
+        value = np.full(found.shape, -np.inf)
         value[:, 0] = np.einsum("qd,qd->q", points[entry[:, 0]], queries)
         open_ = found >= 0
         seen = np.zeros((len(queries), len(points) // step + 1), bool)
@@ -119,11 +122,20 @@ def _matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
 
 
+def _scaled(points: np.ndarray) -> np.ndarray:
+    """The rows over their largest component, so that no square overflows."""
+    return points / np.abs(points).max()
+
+
 def _filled(points: np.ndarray) -> np.ndarray:
-    """Unit-length float rows with one coordinate more, in which distance falls as the inner product grows."""
+    """Rows with one coordinate more, in which distance falls as the inner product grows.
+
+    The coordinate that fills a row up to the longest is counted from the length
+    of the longest: distances stay the same, and short rows keep all their digits.
+    """
     length = (points**2).sum(1)
     top = length.max()
-    return np.append(points, np.sqrt(np.maximum(top - length, 0))[:, None], 1).astype(np.float32) / np.float32(np.sqrt(top))
+    return np.append(points, -(length / (np.sqrt(np.maximum(top - length, 0)) + np.sqrt(top)))[:, None], 1)
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
@@ -155,7 +167,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
         same = [ids[order[m[:k + 1]]] for m in np.split(members, starts[1:])]
         mixed = np.random.default_rng(1).permutation(len(first))
         nodes = points[order[first]][mixed]
-        levels = build(_filled(nodes))
+        levels = build(_filled(_scaled(nodes)))
         links = [[level[i // STEP_DOWN**n] for n, level in enumerate(levels) if i % STEP_DOWN**n == 0] for i in range(len(nodes))]
         return pa.table({"shard": pa.array(np.full(len(nodes), table["shard"][0].as_py(), np.int64)), "node": pa.array(np.arange(len(nodes), dtype=np.int32)),
                          "ids": pa.array([same[i] for i in mixed], pa.list_(pa.int64())), "embedding": pa.array(list(nodes)),
@@ -176,7 +188,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
             while n == 0 or len(points) // STEP_DOWN**n > 1:
                 levels.append(np.array([own[n * 2 * LINKS:(n + 1) * 2 * LINKS] for own in links[::STEP_DOWN**n]]))
                 n += 1
-            found, value = walk(_filled(points), levels, np.append(wanted, np.zeros((len(wanted), 1)), 1).astype(np.float32))
+            found, value = walk(_scaled(points), levels, _scaled(wanted))
             ids, names = nodes["ids"].to_pylist(), block["vec_id"].to_pylist()
             for name, query, near, like in zip(names, wanted, found, value, strict=True):
                 near = near[like > -np.inf]

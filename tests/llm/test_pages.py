@@ -114,3 +114,12 @@ def test_nearest_vectors(spark):
     few = neighbours.nearest(vectors.where("vec_id < 3 or vec_id >= 2000"), F.col("vec_id") == 0, 20)
     assert sorted(r.vec_id for r in few.collect()) == [1, 2]
     assert neighbours.nearest(vectors.limit(0), F.col("vec_id") == 0, 20).count() == 0
+
+
+def test_one_very_long_vector_leaves_the_others_near(spark):
+    points = np.random.default_rng(3).normal(size=(2500, 12))
+    points[77] *= 1e5
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, 20).collect()
+    best = {q: set([i for i in np.argsort(-(points @ points[q])) if i != q][:20]) for q in range(0, 2500, 50)}
+    assert sum(r.vec_id in best[r.query_id] for r in got) / (50 * 20) > 0.9
