@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnlake.llm import html_text, mixing, neighbours, pieces, quality, secrets, simhash, toxicity, url_filter, warc
+from tarnlake.llm import exact_copies, html_text, mixing, neighbours, pieces, quality, secrets, simhash, toxicity, url_filter, vector_codes, warc
 from tarnlake.session import configure, run_folder
 
 #: Sites that a crawl takes or leaves by host and path.
@@ -84,3 +84,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives).select(
         "page_id", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         F.col("kind").alias("record_type"), "refers_to")
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as four code numbers, with what the codes lose."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
+
+
+def text_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of exact copies that each document belongs to, and which one of it stays."""
+    return exact_copies.group_exact_copies(_table(spark, folder, "documents"))
