@@ -22,7 +22,7 @@ BLOCKS = set("""address article aside blockquote body caption center dd details
     thead title tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of the page.
-UNSEEN = set("script style template noscript title head svg math object iframe select button textarea datalist".split())
+UNSEEN = set("script style template noscript title head svg object annotation annotation-xml iframe select button textarea datalist".split())
 #: Score that an element gives to every block inside it.
 ELEMENTS = {"nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0, "header": -4.0,
             "article": 5.0, "main": 4.0}
@@ -32,9 +32,16 @@ BOILERPLATE = set("""ad ads advert adverts advertisement banner breadcrumb bread
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 CONTENT = set("article body content entry main post story text".split())
 NAMED = (-9.0, 2.0)
+#: Words that mark the head of a site when they name a part of the page outside its article.
+SITE_HEAD = set("header masthead topbar".split())
+PARTS = set("div section table ul".split())
 ARTICLES = ("article", "main")
+#: Elements that may stand in the head of a page; any other one ends it.
+IN_HEAD = set("head base link meta title script style template noscript".split())
 NEIGHBOURS = 0.4
 SIBLINGS = 0.6
+#: What a block without any evidence lacks to be content.
+DOUBT = 1.0
 
 
 @dataclass
@@ -88,6 +95,8 @@ class _Page:
             self._text(html[at:])
 
     def _start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD and self.inside["head"] and not self.inside["template"] and not self.inside["noscript"]:
+            self._close("head")
         if tag in BLOCKS and any(t == "p" for t, *_ in self.open[-8:]):
             self._close("p")
         if tag == "br" and self.current:
@@ -105,6 +114,10 @@ class _Page:
         named = NAMED[0] * bool(words & BOILERPLATE) or NAMED[1] * bool(words & CONTENT)
         # An article of its own, even if its class says that it has comments or a sidebar.
         story = tag in ARTICLES and not self.inside["article"] and (named >= 0 or not self.begun or bool(words & CONTENT))
+        if story:
+            named = max(named, 0.0)
+        elif not named and tag in PARTS and words & SITE_HEAD and not self.inside["article"]:
+            own = ELEMENTS["header"]
         if story and held:
             place, held = place + held, 0.0
         if min(own, named) <= NAMED[0] and not story and held is not None:
@@ -130,6 +143,8 @@ class _Page:
                 return
 
     def _text(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._close("head")
         _, place, unseen, *_ = self.open[-1]
         if unseen:
             return
@@ -149,7 +164,7 @@ def score(block: Block) -> float:
     """How much likelier a block is content than boilerplate, as a sum of evidence; below zero: boilerplate."""
     size = max(len(block.text), 1)
     reads = min(size / 100, 2.0) + (block.text[-1:] in ".!?:;\"'”»…") * 0.5 + block.heading * 1.0
-    return block.place + reads - 4.0 * min(block.linked / size, 1.0) - 1.0
+    return block.place + reads - 4.0 * min(block.linked / size, 1.0) - DOUBT
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -230,12 +245,19 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, SIBLINGS))
         last[block.parent] = i
-    kept = minimum_cut([score(b) for b in blocks], edges)
+    scores = [score(b) for b in blocks]
+    kept = minimum_cut(scores, edges)
+    if not any(kept):
+        # Nothing speaks for itself: a short text is all there is, so doubt counts for it.
+        kept = minimum_cut([value + 2 * DOUBT for value in scores], edges)
     return "\n\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) for each row of ``pages``; whole pages are read."""
+    """(page_id, url, text, n_chars) for each row of ``pages``; whole pages are read.
+
+    Null and empty pages have an empty text. Repeated rows each get theirs.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

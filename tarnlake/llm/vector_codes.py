@@ -96,7 +96,10 @@ def _unpacked(column: pa.Array, kind: type, rows: int) -> np.ndarray:
 
 
 def _assigned(state: DataFrame, history: list[np.ndarray]) -> DataFrame:
-    """``state`` with codes, errors, bounds and stamps after a search in the last codebooks of ``history``."""
+    """``state`` with codes, errors, bounds and stamps after a search in the last codebooks of ``history``.
+
+    Bounds are kept in half precision, rounded down.
+    """
     groups = -(-history[0].shape[1] // GROUP)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,14 +108,14 @@ def _assigned(state: DataFrame, history: list[np.ndarray]) -> DataFrame:
                 continue
             points = _scaled(batch.column("embedding"))
             if len(history) == 1:
-                bounds, stamps = np.zeros((len(points), PARTS, groups), np.float32), np.zeros((len(points), PARTS, groups), np.uint8)
+                bounds, stamps = np.zeros((len(points), PARTS, groups), np.float16), np.zeros((len(points), PARTS, groups), np.uint8)
             else:
-                bounds, stamps = (_unpacked(batch.column(c), kind, len(points)) for c, kind in (("bounds", np.float32), ("stamps", np.uint8)))
+                bounds, stamps = (_unpacked(batch.column(c), kind, len(points)) for c, kind in (("bounds", np.float16), ("stamps", np.uint8)))
             codes, error = np.zeros((len(points), PARTS), np.uint8), np.zeros(len(points), np.int64)
             for part in range(PARTS):
                 near, stamp = bounds[:, part].astype(np.float64), stamps[:, part]
                 codes[:, part], away, _ = assign(points[:, part], [books[part] for books in history], near, stamp)
-                bounds[:, part] = np.nextafter(near.astype(np.float32), np.float32(-1))
+                bounds[:, part] = np.nextafter(np.minimum(near, 60000).astype(np.float16), np.float16(-1))
                 error += away
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id"), batch.column("label"), batch.column("embedding"), _packed(codes), pa.array(error), _packed(bounds), _packed(stamps)],
@@ -156,7 +159,7 @@ def compress(vectors: DataFrame) -> DataFrame:
     the job stops. Codebooks start from the vectors with the smallest ids, nulls last;
     fewer vectors than entries make shorter codebooks. Repeated rows each get a code.
     """
-    good = vectors.where(complete(F.col("embedding"))).select("vec_id", "label", F.col("embedding").cast("array<double>"))
+    good = vectors.where(complete(F.col("embedding"))).select("vec_id", "label", "embedding")
     lengths = good.agg(F.min(F.size("embedding")).alias("least"), F.max(F.size("embedding")).alias("most")).first()
     if lengths.least != lengths.most or lengths.most == 0 or (lengths.most or 0) % PARTS:
         raise ValueError(f"vectors need one length, a multiple of {PARTS}; found {lengths.least} to {lengths.most}")

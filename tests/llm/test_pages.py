@@ -45,6 +45,33 @@ def test_boilerplate_inside_the_article_is_left_out():
         assert html_text.main_text(page.format(story)) == "\n\n".join([story] * page.count("{0}"))
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post tag-share"><p>{0}</p></article>', '<article class="post category-social"><p>{0}</p></article>',
+    '<article id="article-ad-free"><p>{0}</p></article>', '<main><article class="share"><p>{0}</p></article></main>',
+    "<html><head><title>T</title><meta charset=utf-8><p>{0}</p>", "<head><title>T</title><article><p>{0}</p></article>", "<head><title>T</title>{0}",
+    '<div class="header"><a href=/>Site</a> The site of everything.</div><div id="masthead">News.</div><article><p>{0}</p></article>',
+    '<div id="header"><p>Our site.</p></div><div><p>{0}</p></div>'])
+def test_articles_are_found_in_many_forms_of_page(page):
+    # A made-up story for the test.
+    story = "The river rose by a metre in one night. " * 6 + "End."
+    assert html_text.main_text(page.format(story)) == story
+
+
+def test_short_pages_and_formulas():
+    assert html_text.main_text("<p>It rained.</p>") == "It rained."
+    assert html_text.main_text("<nav><a href=/>Home</a></nav><p>It rained.</p>") == "It rained."
+    assert html_text.main_text("<nav><a href=/>Home</a></nav>") == ""
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    assert html_text.main_text(f"<article><p>It follows that {formula} holds for all of them.</p></article>") == "It follows that x=2 holds for all of them."
+
+
+def test_texts_of_repeated_rows_and_clashing_columns(spark):
+    rows = [(1, "u", "<p>It rained.</p>", "other", 5)] * 2
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string, n_chars int")
+    assert [tuple(r) for r in html_text.extract(pages).collect()] == [(1, "u", "It rained.", 10)] * 2
+    assert html_text.extract(pages.limit(0)).count() == 0
+
+
 def test_cut_is_minimal():
     draw = np.random.default_rng(6)
     for _ in range(40):
@@ -123,3 +150,15 @@ def test_one_very_long_vector_leaves_the_others_near(spark):
     got = neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, 20).collect()
     best = {q: set([i for i in np.argsort(-(points @ points[q])) if i != q][:20]) for q in range(0, 2500, 50)}
     assert sum(r.vec_id in best[r.query_id] for r in got) / (50 * 20) > 0.9
+
+
+def test_grouped_vectors_need_few_cells(spark):
+    """Vectors around 40 directions: queries visit few cells and still find their neighbours."""
+    draw = np.random.default_rng(5)
+    middle = draw.normal(size=(40, 16))
+    points = middle[draw.integers(0, 40, 4000)] + 0.1 * draw.normal(size=(4000, 16))
+    good = spark.createDataFrame([(i, p.tolist(), i % 20 == 0) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>, asks boolean")
+    assert neighbours._probes(good, neighbours.centres(points, 8), 20) <= 3
+    got = neighbours.nearest(good, F.col("asks"), 20).collect()
+    best = {q: set([i for i in np.argsort(-(points @ points[q])) if i != q][:20]) for q in range(0, 4000, 20)}
+    assert sum(r.vec_id in best[r.query_id] for r in got) / (200 * 20) > 0.9
