@@ -36,7 +36,11 @@ def written_report(found: DataFrame, folder: str, by: list[str]) -> str | None:
 
 @dataclass
 class StagingStore:
-    """Staging tables and page manifest: an optional base folder plus appended batches."""
+    """Staging tables and page manifest: an optional base folder plus appended batches.
+
+    Rows of a batch count from when its manifest is written. A store without
+    any manifest of its own (filled by other means than page loads) counts whole.
+    """
 
     spark: SparkSession
     base: str | None
@@ -49,7 +53,17 @@ class StagingStore:
         df = self.spark.read.schema(f"{ddl}, batch string").parquet(path)
         if exclude is not None:
             df = df.where(F.col("batch") != exclude)
-        return df.drop("batch")
+        finished = self.committed_batches()
+        return (df if finished is None else df.where(F.col("batch").isin(finished))).drop("batch")
+
+    def committed_batches(self) -> list[str] | None:
+        """Names of the batches whose manifest was written to its end; None for a store without manifests."""
+        jvm = self.spark.sparkContext._jvm
+        found = jvm.org.apache.hadoop.fs.Path(f"{self.root}/etl_loaded_object/batch=*/_SUCCESS")
+        files = found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found) or []
+        if not len(files) and not _exists(self.spark, f"{self.root}/etl_loaded_object"):
+            return None
+        return [f.getPath().getParent().getName().removeprefix("batch=") for f in files]
 
     def staging(self, table: str, exclude_batch: str | None = None) -> DataFrame:
         parts = []

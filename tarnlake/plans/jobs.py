@@ -775,15 +775,15 @@ def analytics_transform(spark, folder, run_ts=DEFAULT_RUN_TS):
 def reporting_refresh(spark, folder):
     """Materialize the eleven reports and return the twelve reconciliation totals."""
     snap = snapshot(spark, folder)
-    return P.reporting_refresh(spark, snap, run_folder(spark, "reports"))
+    return P.reporting_refresh(P.snapshot_of(spark, _models_and_ledger(snap), snap.staging, snap.run_ts),
+                               P.Warehouse(spark, run_folder(spark, "reports")))
 
 
 def daily_refresh(spark, folder, run_id=DEFAULT_RUN_ID, loaded_at=DEFAULT_LOADED_AT, run_ts=DEFAULT_RUN_TS):
     """Daily run: load the pending run, audit staging, transform, refresh; returns the totals."""
     store = _store(spark, folder)
     warehouse = P.Warehouse(spark, run_folder(spark, "warehouse"))
-    return P.daily_refresh(_archive(spark, folder), store, warehouse, run_id, loaded_at, run_ts,
-                           run_folder(spark, "reports"))
+    return P.daily_refresh(_archive(spark, folder), store, warehouse, run_id, loaded_at, run_ts)
 
 
 def bi_snapshot_export(spark, folder):

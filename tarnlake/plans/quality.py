@@ -78,11 +78,12 @@ def dq_invalid_numeric(stg: dict[str, DataFrame], typed: TypedModels) -> DataFra
                                  "invalid_numeric", F.col("spend"), typed["fact_campaign_daily"])))
 
 
-def dq_unknown_reference(stg: dict[str, DataFrame], typed: TypedModels) -> DataFrame:
+def dq_unknown_reference(stg: dict[str, DataFrame], typed: TypedModels, campaigns: DataFrame | None = None) -> DataFrame:
+    """Assignments to a campaign id that no delivery in ``campaigns`` (by default all of ``stg``) has."""
     digits = r"\A[0-9]+\z"
     # Ids of any length are compared as text without leading zeros.
     number = F.regexp_replace(F.trim("campaign_id"), r"\A0+(?=[0-9])", "")
-    known = stg["dim_campaign"].where(F.trim("campaign_id").rlike(digits)).select(number.alias("__known")).distinct()
+    known = (stg["dim_campaign"] if campaigns is None else campaigns).where(F.trim("campaign_id").rlike(digits)).select(number.alias("__known")).distinct()
     asg = stg["fact_campaign_assignment"].where(F.trim("campaign_id").rlike(digits)).withColumn("__num", number)
     unknown = asg.join(known, F.col("__num") == F.col("__known"), "left_anti")
     return _issues("fact_campaign_assignment", unknown, F.lit(True), "campaign_id", "unknown_reference",
@@ -165,11 +166,44 @@ def _key_expr(key: str) -> Column:
     raise KeyError(key)
 
 
+#: The issue rules: staged rows, typed tables and all staged campaigns to issues.
+RULES = (
+    lambda stg, typed, campaigns: dq_missing_blank(stg, typed),
+    lambda stg, typed, campaigns: dq_invalid_numeric(stg, typed),
+    dq_unknown_reference,
+    lambda stg, typed, campaigns: dq_null_pair(stg, typed),
+    lambda stg, typed, campaigns: dq_exact_duplicates(stg),
+    lambda stg, typed, campaigns: dq_superseded(stg),
+)
+
+
 def quality_issues(stg: dict[str, DataFrame], typed: TypedModels) -> DataFrame:
     """All issue rules of one run, one row per issue identity."""
-    return (dq_missing_blank(stg, typed).unionByName(dq_invalid_numeric(stg, typed))
-            .unionByName(dq_unknown_reference(stg, typed)).unionByName(dq_null_pair(stg, typed))
-            .unionByName(dq_exact_duplicates(stg)).unionByName(dq_superseded(stg)))
+    out = None
+    for rule in RULES:
+        found = rule(stg, typed, None)
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def _group(table: str) -> Column:
+    """What deliveries that can change each other's issues share: their typed key, or the raw key if it has none."""
+    typed = [_key_expr(k).cast("string") for k in TYPED_KEYS[table]]
+    whole = F.lit(True)
+    for k in typed:
+        whole = whole & k.isNotNull()
+    raw = [F.coalesce(F.concat(F.lit("="), F.col(k)), F.lit("-")) for k in T.RAW_KEYS[table]]
+    return F.when(whole, F.concat_ws("|", F.lit("key"), *typed)).otherwise(F.concat_ws("|", F.lit("raw"), *raw))
+
+
+def touched_groups(table: str, staged: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of ``staged`` that share a key with a row of ``new``.
+
+    Issues of all other deliveries stay as they are: which delivery wins, which
+    repeats another and which is superseded is settled among those of one key.
+    """
+    groups = new.select(_group(table).alias("__group")).distinct()
+    return staged.withColumn("__group", _group(table)).join(groups, "__group", "left_semi").drop("__group")
 
 
 def empty_ledger(spark) -> DataFrame:

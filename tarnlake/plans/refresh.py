@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,47 +49,83 @@ class Warehouse:
 
     Publishing adds an empty marker file ``_published/<sequence>-<run>``;
     the current run is the one with the greatest marker. Markers are only
-    ever added, so a reader sees either the old run or the new one whole.
+    ever added, so a reader sees either the old run or the new one whole. A
+    run folder holds the tables that the run changed; the others are still
+    those of the newest earlier run that wrote them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def current_run(self) -> str | None:
+    def runs(self) -> list[str]:
+        """Published runs, the newest first."""
         p, fs = _fs(self.spark, f"{self.root}/_published")
         if not fs.exists(p):
-            return None
-        names = sorted(st.getPath().getName() for st in fs.listStatus(p))
-        return names[-1].split("-", 1)[1] if names else None
+            return []
+        return [name.split("-", 1)[1] for name in sorted((st.getPath().getName() for st in fs.listStatus(p)), reverse=True)]
+
+    def current_run(self) -> str | None:
+        return next(iter(self.runs()), None)
 
-    def table(self, name: str, run: str | None = None) -> DataFrame | None:
-        run = run or self.current_run()
-        if run is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{run}/{name}")
+    def table(self, name: str) -> DataFrame | None:
+        """The current version of a table or report, or None where none is published."""
+        for run in self.runs():
+            if I._exists(self.spark, f"{self.root}/{run}/{name}/_SUCCESS"):
+                return self.spark.read.parquet(f"{self.root}/{run}/{name}")
+        return None
+
+    def write(self, run: str, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table into a run folder that is not published yet; a repeated run writes it anew."""
+        path = f"{self.root}/{run}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def publish(self, run: str) -> None:
         p, fs = _fs(self.spark, f"{self.root}/_published/{time.time_ns():020d}-{run}")
         fs.create(p, False).close()
 
 
-def build_models(staging: dict[str, DataFrame], run_ts=DEFAULT_RUN_TS,
-                 previous: Warehouse | None = None) -> tuple[dict[str, DataFrame], TypedModels]:
-    """Typed tables and ledger of this run, upserted into the previously published ones."""
+def side_by_side(steps) -> list:
+    """Results of steps that don't depend on each other, several of which run at a time."""
+    with ThreadPoolExecutor(4) as pool:
+        return [running.result() for running in [pool.submit(step) for step in steps]]
+
+
+#: Typed tables in the order of their references; those of one wave don't refer to each other.
+WAVES = (("dim_plan", "dim_campaign"), ("dim_customer", "fact_campaign_daily"),
+         ("fact_subscription_period", "fact_campaign_assignment"), ("fact_payment",))
+
+
+def write_ledger(warehouse: Warehouse, run: str, staging: dict[str, DataFrame], typed, run_ts, campaigns: DataFrame | None = None) -> DataFrame:
+    """The ledger with the issues of ``staging``, written to the run's folder; each rule's finds are written first."""
+    found = side_by_side([lambda rule=rule, at=at: warehouse.write(run, f"issues/rule={at}", rule(staging, typed, campaigns))
+                          for at, rule in enumerate(Q.RULES)])
+    issues = found[0]
+    for part in found[1:]:
+        issues = issues.unionByName(part)
+    return warehouse.write(run, LEDGER_TABLE, Q.dq_ledger(issues, warehouse.table(LEDGER_TABLE), run_ts))
+
+
+def build_models(staging: dict[str, DataFrame], warehouse: Warehouse, run: str, run_ts=DEFAULT_RUN_TS) -> dict[str, DataFrame]:
+    """Typed tables and ledger of this run, upserted into the published ones and written to the run's folder.
+
+    Each table is written before the next one looks up its references in it,
+    so no plan reads more than one staging table.
+    """
     typed = TypedModels(staging, run_ts)
-    out: dict[str, DataFrame] = {}
-    for t in T.SOURCE_TABLES:
-        fresh = typed[t]
-        prior = previous.table(t) if previous is not None else None
+
+    def build(t: str) -> DataFrame:
+        fresh, prior = typed[t], warehouse.table(t)
         if prior is not None:
             frozen = f"campaign_id = {T.UNKNOWN_CAMPAIGN_ID}" if t == "dim_campaign" else None
-            keys = TYPED_KEYS[t]
-            fresh = changed_row_upsert(prior.select(*fresh.columns), fresh, keys, run_ts, frozen=frozen).drop("changed")
-        out[t] = fresh
-    prior_ledger = previous.table(LEDGER_TABLE) if previous is not None else None
-    out[LEDGER_TABLE] = Q.dq_ledger(Q.quality_issues(staging, typed), prior_ledger, run_ts)
-    return out, typed
+            fresh = changed_row_upsert(prior.select(*fresh.columns), fresh, TYPED_KEYS[t], run_ts, frozen=frozen).drop("changed")
+        return warehouse.write(run, t, fresh)
+
+    for wave in WAVES:
+        for t, table in zip(wave, side_by_side([lambda t=t: build(t) for t in wave]), strict=True):
+            typed.set(t, table)
+    return {t: typed[t] for t in T.SOURCE_TABLES} | {LEDGER_TABLE: write_ledger(warehouse, run, staging, typed, run_ts)}
 
 
 def analytics_transform(staging: dict[str, DataFrame], warehouse: Warehouse, run_ts=DEFAULT_RUN_TS,
@@ -100,17 +137,11 @@ def analytics_transform(staging: dict[str, DataFrame], warehouse: Warehouse, run
     are used only when nothing is published yet, since a rerun must upsert.
     """
     spark = warehouse.spark
-    previous = warehouse if warehouse.current_run() else None
-    if built is not None and previous is None:
-        models = built
-    else:
-        models, _ = build_models(staging, run_ts, previous)
     run = f"run-{uuid.uuid4().hex[:12]}"
-    written = {}
-    for name, df in models.items():
-        path = f"{warehouse.root}/{run}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
+    if built is not None and warehouse.current_run() is None:
+        written = {name: warehouse.write(run, name, df) for name, df in built.items()}
+    else:
+        written = build_models(staging, warehouse, run, run_ts)
     audits = {"constraints": V.audit_constraints(written),
               "lineage": V.audit_lineage(written, written[LEDGER_TABLE], staging)}
     failed = [f"{name}: {found}" for name, rows in audits.items()
@@ -122,18 +153,24 @@ def analytics_transform(staging: dict[str, DataFrame], warehouse: Warehouse, run
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def published_snapshot(spark: SparkSession, warehouse: Warehouse, staging: dict[str, DataFrame], run_ts=DEFAULT_RUN_TS):
-    """A report snapshot over the published typed tables and ledger."""
+def snapshot_of(spark: SparkSession, tables: dict[str, DataFrame], staging: dict[str, DataFrame], run_ts=DEFAULT_RUN_TS):
+    """A report snapshot over written typed tables and their ledger; the cutoff is looked up once."""
     from tarnlake.plans.jobs import Snapshot
 
-    snap = Snapshot(spark, warehouse.root, run_ts, staging=staging, materialize=False)
+    snap = Snapshot(spark, "", run_ts, staging=staging, materialize=False)
     for t in T.SOURCE_TABLES:
-        snap.typed.set(t, warehouse.table(t))
-    ledger = warehouse.table(LEDGER_TABLE)
-    snap.__dict__["ledger"] = ledger
+        snap.typed.set(t, tables[t])
+    cutoff = snap.typed["reporting_cutoff"]
+    snap.typed.set("reporting_cutoff", spark.createDataFrame(cutoff.collect(), cutoff.schema))
+    snap.__dict__["ledger"] = tables[LEDGER_TABLE]
     return snap
 
 
+def published_snapshot(spark: SparkSession, warehouse: Warehouse, staging: dict[str, DataFrame], run_ts=DEFAULT_RUN_TS):
+    """A report snapshot over the published typed tables and ledger."""
+    return snapshot_of(spark, {name: warehouse.table(name) for name in PUBLISHED_TABLES}, staging, run_ts)
+
+
 def reporting_totals(snap) -> DataFrame:
     """The twelve reconciliation totals over the eleven reports."""
     def total(name, expr):
@@ -162,19 +199,27 @@ def reporting_totals(snap) -> DataFrame:
     return out
 
 
-def reporting_refresh(spark: SparkSession, snap, out_root: str | None = None) -> DataFrame:
-    """Materialize the eleven reports, then return the totals once the reconciliation laws hold."""
+#: Reports that read another report.
+FROM_REPORTS = ("expected_12m_paid_clv", "campaign_incremental_performance")
+
+
+def checked_reports(snap, warehouse: Warehouse, run: str) -> DataFrame:
+    """Write the eleven reports into a run folder and return their totals; fails if a reconciliation law breaks.
+
+    Nothing is published here. Reports don't depend on each other but for two,
+    so several are written at a time.
+    """
     from tarnlake.plans.jobs import REPORTS
 
     typed = snap.typed
-    if out_root:
-        for name in REPORTS:
-            snap.report(name).write.mode("errorifexists").parquet(f"{out_root}/{name}")
-            snap.__dict__[f"_r_{name}"] = spark.read.parquet(f"{out_root}/{name}")
-    empty = [t for t in T.SOURCE_TABLES if typed[t].limit(1).count() == 0]
+    empty = [t for t in T.SOURCE_TABLES if typed[t].isEmpty()]
     if empty or typed["reporting_cutoff"].where("data_through_date IS NOT NULL").count() != 1:
         raise PublishBlocked(f"typed tables empty or no cutoff: {empty}")
+    for wave in ([name for name in REPORTS if name not in FROM_REPORTS], FROM_REPORTS):
+        written = side_by_side([lambda name=name: warehouse.write(run, name, snap.report(name)) for name in wave])
+        snap.__dict__.update({f"_r_{name}": report for name, report in zip(wave, written, strict=True)})
     totals = reporting_totals(snap)
+    totals = snap.spark.createDataFrame(totals.collect(), totals.schema)  # one row
     counts = (typed["dim_customer"].agg(F.count(F.lit(1)).alias("customers"))
               .crossJoin(typed["fact_campaign_daily"].agg(F.count(F.lit(1)).alias("campaign_day_facts")))
               .crossJoin(snap.ledger.agg(F.count(F.lit(1)).alias("ledger_rows")))
@@ -185,8 +230,19 @@ def reporting_refresh(spark: SparkSession, snap, out_root: str | None = None) ->
     return totals
 
 
+def reporting_refresh(snap, warehouse: Warehouse) -> DataFrame:
+    """Write the eleven reports and publish them together once the reconciliation laws hold; returns the totals.
+
+    If a law breaks, the reports published before stay the current ones.
+    """
+    run = f"reports-{uuid.uuid4().hex[:12]}"
+    totals = checked_reports(snap, warehouse, run)
+    warehouse.publish(run)
+    return totals
+
+
 def daily_refresh(files: DataFrame, store: I.StagingStore, warehouse: Warehouse, run_id: str, loaded_at,
-                  run_ts=DEFAULT_RUN_TS, reports_root: str | None = None) -> DataFrame:
+                  run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Load the pending run, verify staging, transform, refresh reports; returns the totals."""
     spark = store.spark
     I.daily_incremental_load(files, store, run_id, loaded_at).collect()
@@ -195,8 +251,7 @@ def daily_refresh(files: DataFrame, store: I.StagingStore, warehouse: Warehouse,
     if problems:
         raise PublishBlocked(f"staging audit failed: {[tuple(r) for r in problems]}")
     analytics_transform(staging, warehouse, run_ts).collect()
-    snap = published_snapshot(spark, warehouse, staging, run_ts)
-    return reporting_refresh(spark, snap, reports_root)
+    return reporting_refresh(published_snapshot(spark, warehouse, staging, run_ts), warehouse)
 
 
 def bi_snapshot_export(snap, root: str) -> DataFrame:

@@ -5,9 +5,11 @@ batching). Micro-batches only keep their files; once the stream has read all
 that is there, every run is judged whole, in extraction order, by the batch
 loader. So validation, first-copy deduplication and the order of writes are
 those of a batch load, and a rejected run adds nothing, however its files were
-spread over batches. Runs without their last pages wait for a later trigger. A
-batch replayed after a failure rewrites its own folder, and a committed run is
-not loaded again.
+spread over batches. Runs without their last pages wait for a later trigger, and
+so do runs that go on from them. A table whose pages come only after the rest of
+its run was loaded reopens the run: they are loaded as a further batch of it. A
+batch replayed after a failure rewrites its own folder, and no page is loaded
+twice.
 """
 
 from __future__ import annotations
@@ -43,19 +45,32 @@ class StreamLoader:
         batch.select("s3_key", "body").write.mode("overwrite").parquet(f"{self.pending_root}/epoch={batch_id}")
 
     def load_complete_runs(self) -> None:
-        """Judge and load every complete run that is not committed yet, the oldest first."""
+        """Judge and load every complete run that has pages to load, the oldest first.
+
+        Only files of such runs are parsed; those of loaded runs are told by their keys.
+        """
         spark = self.store.spark
         if not I._exists(spark, self.pending_root):
             return
         files = spark.read.schema("s3_key string, body string, epoch bigint").parquet(self.pending_root)
         files = files.drop("epoch").dropDuplicates(["s3_key"])
-        pages = A.parse_pages(A.parse_key(files).where("key_ok AND s3_key LIKE 'raw/incremental/%'"))
+        keyed = A.parse_key(files).where("key_ok AND s3_key LIKE 'raw/incremental/%'")
+        loaded = self.store.manifest().select(F.col("source_s3_key").alias("s3_key"))
+        waiting = keyed.join(loaded, "s3_key", "left_anti").select("run_id").distinct()
+        pages = A.parse_pages(keyed.join(waiting, "run_id", "left_semi"))
         for run in _complete_runs(pages.where("is_object")):
-            if not self.store.committed(run):
-                try:
-                    I.daily_incremental_load(files, self.store, run, self.loaded_at)
-                except I.LoadRejected as problem:
-                    self.rejected.append((run, str(problem)))
+            try:
+                I.daily_incremental_load(files, self.store, run, self.loaded_at, self._batch_name(run))
+            except I.LoadRejected as problem:
+                self.rejected.append((run, str(problem)))
+
+    def _batch_name(self, run: str) -> str:
+        """The run's own name, or that of its next further batch once it is committed."""
+        name, number = run, 1
+        while self.store.committed(name):
+            number += 1
+            name = f"{run}-part{number}"
+        return name
 
 
 def archive_stream(spark: SparkSession, archive_root: str, max_files_per_trigger: int | None = None) -> DataFrame:

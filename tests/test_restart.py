@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tarnlake import tables as T
 from tarnlake.plans import ingest as I
 from tarnlake.plans import jobs
 from tarnlake.plans import measures as M
@@ -47,6 +48,43 @@ def test_stream_judges_a_run_whole(spark):
         assert [(r.source_s3_key, r.rows_added) for r in got] == [(KEY, 1)]
 
 
+def test_late_pages_equal_a_batch_load(spark):
+    # Made-up archive of two runs: plans and campaigns in the first, plans that go on from them in the second.
+    later = KEY.replace(RUN, "20260911T071700000000Z").replace("2026-09-10", "2026-09-11")
+    pages = [(KEY, page([plan_row(1), plan_row(2)], since=0)),
+             (KEY.replace("dim_plan", "dim_campaign"), page([campaign_row(5)], since=0, next_since=20, table="dim_campaign")),
+             (later, page([plan_row(2), plan_row(3)], since=110, next_since=120, extracted="2026-09-11T07:17:00.000000+00:00"))]
+    batch = I.StagingStore(spark, empty_base(spark), run_folder(spark, "test-store"))
+    for run in (RUN, "20260911T071700000000Z"):
+        I.daily_incremental_load(files(spark, pages), batch, run, AT)
+
+    def state(store):
+        staged = [sorted(map(repr, store.staging(t).collect())) for t in ("dim_plan", "dim_campaign")]
+        return staged, sorted(map(repr, store.manifest().collect()))
+
+    for order in ([[2], [1], [0]], [[2, 0], [1]]):
+        store, archive, progress = (run_folder(spark, f"test-{n}") for n in ("late-store", "late-archive", "late-stream"))
+        store = I.StagingStore(spark, empty_base(spark), store)
+        for part in order:
+            files(spark, [pages[i] for i in part]).select("s3_key", F.col("body").alias("value")).write.mode("append").partitionBy("s3_key").text(archive)
+            got = stream_staging_ingest(spark, archive, store, progress, AT)
+        assert state(store) == state(batch)
+        assert {r.source_s3_key: r.rows_added for r in got.collect()} == {pages[0][0]: 2, pages[1][0]: 1, pages[2][0]: 1}
+
+
+def campaign_row(raw_id):
+    names = ["_generated_for_date", *T.BUSINESS_COLUMNS["dim_campaign"]]
+    return {"_raw_row_id": raw_id, **dict.fromkeys(names), "campaign_id": "7"}
+
+
+def test_rows_count_once_their_manifest_is_written(spark):
+    store = I.StagingStore(spark, empty_base(spark), run_folder(spark, "test-store"))
+    archive = files(spark, [(KEY, page([plan_row(1)], since=0))])
+    I.daily_incremental_load(archive, store, RUN, AT)
+    store.write_staging("dim_plan", "stopped", store.staging("dim_plan").withColumn("_raw_row_id", F.lit("9")))
+    assert [r._raw_row_id for r in store.staging("dim_plan").collect()] == ["1"]
+
+
 def test_unreadable_files_are_all_named(spark):
     # Made-up broken page files, more than fit a short list.
     broken = [(KEY.replace("page-00001", f"page-{i:05d}"), "{") for i in range(1, 61)]
