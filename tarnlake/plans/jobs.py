@@ -17,8 +17,9 @@ from tarnlake.functions import conform as C
 from tarnlake.operators import temporal as E
 from tarnlake.sources import archive as A
 from tarnlake.operators.dedup import delivery_counts, resolve_reference
+from tarnlake.plans import churn, experiments
 from tarnlake.plans import ingest as I
-from tarnlake.plans import insights
+from tarnlake.plans import insights, restatement
 from tarnlake.plans import measures as M
 from tarnlake.plans import models as FM
 from tarnlake.plans import quality as Q
@@ -471,6 +472,26 @@ def audit_metric_assumptions(spark: SparkSession, folder: str) -> DataFrame:
                                              snap["fact_campaign_assignment"], snap["dim_campaign"])
 
 
+def campaign_experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
+    """How certain each campaign's lift and contribution gain are, and whether its split is as planned."""
+    snap = snapshot(spark, folder)
+    return experiments.campaign_experiment_readout(snap["assignment_outcomes"], snap["dim_campaign"])
+
+
+def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of each paying customer to leave within a month, for retention campaigns."""
+    return churn.churn_risk(snapshot(spark, folder)["monthly_subscription_state"])
+
+
+def reporting_restatement(spark: SparkSession, folder: str, known_at: str = "2026-09-02 00:00:00") -> DataFrame:
+    """Monthly figures as known at ``known_at`` and as known now, and what late deliveries changed."""
+    after = snapshot(spark, folder)
+    then = {t: rows.where(F.col("loaded_at") < F.lit(known_at).cast("timestamp")) for t, rows in after.staging.items()}
+    before = Snapshot(spark, folder, staging=then)
+    return restatement.reporting_restatement(restatement.monthly_figures(before.report), restatement.monthly_figures(after.report),
+                                             before["reporting_cutoff"])
+
+
 # ---------------------------------------------------------------- quality
 
 def _issues_job(fn, needs_typed: bool = True):
@@ -487,6 +508,7 @@ dq_missing_blank = _issues_job(Q.dq_missing_blank)
 dq_invalid_numeric = _issues_job(Q.dq_invalid_numeric)
 dq_unknown_reference = _issues_job(Q.dq_unknown_reference)
 dq_null_pair = _issues_job(Q.dq_null_pair)
+dq_lost_values = _issues_job(Q.dq_lost_values)
 dq_exact_duplicates = _issues_job(Q.dq_exact_duplicates, needs_typed=False)
 dq_superseded = _issues_job(Q.dq_superseded, needs_typed=False)
 

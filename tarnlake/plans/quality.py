@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tarnlake import tables as T
 from tarnlake.functions import conform as C
 from tarnlake.functions.conform import raw_order
+from tarnlake.operators.audit import FOREIGN_KEYS
 from tarnlake.operators.dedup import changed_row_upsert
 from tarnlake.plans.typed import CONFORMERS, TYPED_KEYS, TypedModels, winners
 
@@ -166,6 +167,87 @@ def _key_expr(key: str) -> Column:
     raise KeyError(key)
 
 
+def conforming() -> dict[str, dict[str, tuple[str, Column]]]:
+    """By table and column, the issue that a lost value is, and the column as its typed table conforms it.
+
+    Columns that take any text, and money whose losses are issues already, are not listed.
+    """
+    def whole(c: str, low: int, high: int, kind: str, dot: bool = False) -> tuple[str, Column]:
+        return "invalid_numeric", C.integer(c, low, high, kind, allow_dot_zero=dot)
+
+    def label(c: str, allowed: list[str]) -> tuple[str, Column]:
+        return "invalid_category", C.category(c, allowed)
+
+    def day(c: str) -> tuple[str, Column]:
+        return "invalid_date", C.wall_date(c)
+
+    def time(c: str) -> tuple[str, Column]:
+        return "invalid_timestamp", C.instant(c)
+
+    small, int_, big = (C.SMALLINT_MAX, "smallint"), (C.INT_MAX, "int"), (C.BIGINT_MAX, "bigint")
+    rules = {
+        "dim_plan": {
+            "plan_id": whole("plan_id", 1, *small), "monthly_price": ("invalid_numeric", C.money("monthly_price", 0, 1e8)),
+            "estimated_monthly_variable_cost": ("invalid_numeric", C.money("estimated_monthly_variable_cost", 0, 1e8)),
+            "weekly_recorded_lesson_limit": whole("weekly_recorded_lesson_limit", 0, *int_, True),
+            "private_sessions_per_month": whole("private_sessions_per_month", 0, *int_), "is_paid_plan": ("invalid_category", C.boolean("is_paid_plan"))},
+        "dim_campaign": {
+            "campaign_id": whole("campaign_id", 1, *int_), "channel": label("channel", T.CHANNELS), "objective": label("objective", T.OBJECTIVES),
+            "primary_conversion_event": label("primary_conversion_event", T.CONVERSION_EVENTS),
+            "active_start_date": day("active_start_date"), "active_end_date": day("active_end_date"),
+            "default_treatment_share": ("invalid_numeric", C.share("default_treatment_share")), "is_evergreen": ("invalid_category", C.boolean("is_evergreen"))},
+        "dim_customer": {
+            "customer_id": whole("customer_id", 1, *big), "email": ("invalid_category", C.email("email")), "signup_timestamp": time("signup_timestamp"),
+            "state": ("invalid_category", C.state("state")), "experience_level": label("experience_level", T.EXPERIENCE_LEVELS),
+            "initial_acquisition_channel": label("initial_acquisition_channel", T.ACQUISITION_CHANNELS),
+            "first_campaign_id": whole("first_campaign_id", 1, *int_, True), "source_updated_at": time("source_updated_at")},
+        "fact_subscription_period": {
+            "customer_id": whole("customer_id", 1, *big), "plan_id": whole("plan_id", 1, *small), "period_start_timestamp": time("period_start_timestamp"),
+            "period_end_timestamp": time("period_end_timestamp"), "end_reason": label("end_reason", T.END_REASONS), "source_updated_at": time("source_updated_at")},
+        "fact_payment": {
+            "customer_id": whole("customer_id", 1, *big), "payment_timestamp": time("payment_timestamp"), "payment_type": label("payment_type", T.PAYMENT_TYPES),
+            "payment_status": label("payment_status", T.PAYMENT_STATUSES), "attempt_number": whole("attempt_number", 1, *int_), "ingested_at": time("ingested_at")},
+        "fact_campaign_daily": {
+            "metric_date": day("metric_date"), "campaign_id": whole("campaign_id", 1, *int_), "impressions": whole("impressions", 0, *big),
+            "clicks": whole("clicks", 0, *big), "platform_attributed_conversions": whole("platform_attributed_conversions", 0, *big),
+            "ingested_at": time("ingested_at")},
+        "fact_campaign_assignment": {
+            "campaign_id": whole("campaign_id", 1, *int_), "measurement_window_id": ("invalid_category", C.window_id("measurement_window_id")),
+            "customer_id": whole("customer_id", 1, *big, True), "assignment_arm": label("assignment_arm", T.ASSIGNMENT_ARMS),
+            "assigned_at": time("assigned_at"), "first_exposed_at": time("first_exposed_at"), "source_updated_at": time("source_updated_at")},
+    }
+    return {table: {"_generated_for_date": day("_generated_for_date"), **own} for table, own in rules.items()}
+
+
+def dq_lost_values(stg: dict[str, DataFrame], typed: TypedModels) -> DataFrame:
+    """Delivered values that no typed table keeps and no quality issue names, one row per delivery and column.
+
+    A value is lost when its text isn't blank but conforms to nothing, or when
+    it names a plan, campaign, customer or period that doesn't exist. Each
+    staging table is read once for the first kind.
+    """
+    out = None
+    for table, columns in conforming().items():
+        def lost(column: str, code: str) -> Column:
+            return F.struct(F.lit(column).alias("column_name"), F.lit(code).alias("issue_code"), F.col(column).alias("raw_value"))
+
+        base = ["_raw_row_id", "source_s3_key", "source_run_id", business_key(table).alias("business_key")]
+        found = F.array_compact(F.array(*[F.when(_present(c) & value.isNull(), lost(c, code)) for c, (code, value) in columns.items()]))
+        rows = stg[table].select(*base, F.explode(found).alias("x"))
+        for child, column, parent, key in FOREIGN_KEYS:
+            if child == table:
+                value = columns[column][1] if column in columns else C.blank_to_null(column)
+                known = typed[parent].select(F.col(key).alias("__known"))
+                named = stg[table].select(*base, lost(column, "unknown_reference").alias("x"), value.alias("__value")).where("__value IS NOT NULL")
+                rows = rows.unionByName(named.join(known, F.col("__value") == F.col("__known"), "left_anti").drop("__value"))
+        part = rows.join(_selected(typed[table]), F.col("_raw_row_id") == F.col("__sel"), "left").select(
+            F.lit(table).alias("source_table"), F.col("_raw_row_id").alias("raw_row_id"), "business_key", "x.column_name", "x.issue_code", "x.raw_value",
+            F.coalesce("__is_sel", F.lit(False)).alias("is_selected_delivery"), "source_s3_key", "source_run_id")
+        out = part if out is None else out.unionByName(part)
+    reported = dq_unknown_reference(stg, typed).select("source_table", "raw_row_id", "column_name")
+    return out.join(reported, reported.columns, "left_anti").select(*ISSUE_COLUMNS)
+
+
 #: The issue rules: staged rows, typed tables and all staged campaigns to issues.
 RULES = (
     lambda stg, typed, campaigns: dq_missing_blank(stg, typed),
