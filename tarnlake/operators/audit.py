@@ -43,7 +43,7 @@ PRIMARY_KEYS = {
     "data_quality_issue": ["source_table", "raw_row_id", "column_name", "issue_code"],
 }
 
-LINEAGE_NOT_NULL = ["selected_raw_row_id", "source_s3_key", "source_run_id", "transformed_at"]
+LINEAGE_NOT_NULL = ["generated_for_date", "selected_raw_row_id", "source_s3_key", "source_run_id", "transformed_at"]
 
 
 def _in(c: str, values: list[str]) -> Column:

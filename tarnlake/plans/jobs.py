@@ -693,14 +693,11 @@ def daily_incremental_load(spark, folder, run_id=DEFAULT_RUN_ID, loaded_at=DEFAU
 
 def page_archive_write(spark, folder):
     """Write every staged page back out as a JSON page file; returns one row per page."""
-    staged = None
+    manifest, root, written = T.read_manifest(spark, folder), run_folder(spark, "archive"), None
     for t in T.SOURCE_TABLES:
-        part = T.read_staging(spark, folder, t)
-        cols = ["_raw_row_id", "_generated_for_date", *T.BUSINESS_COLUMNS[t], *T.LINEAGE_COLUMNS]
-        part = part.select(*cols)
-        out = A.page_archive_write(part, T.read_manifest(spark, folder), f"{run_folder(spark, 'archive')}/{t}")
-        staged = out if staged is None else staged.unionByName(out)
-    return staged
+        part = A.page_archive_write(T.read_staging(spark, folder, t), manifest, root, t)
+        written = part if written is None else written.unionByName(part)
+    return written
 
 
 # ---------------------------------------------------------------- audits and publishing

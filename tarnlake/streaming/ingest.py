@@ -77,7 +77,7 @@ def archive_stream(spark: SparkSession, archive_root: str, max_files_per_trigger
     """The archive as a stream of (s3_key, body), one row per file.
 
     Files either sit at their key below ``archive_root`` or inside
-    ``s3_key=<key>`` folders (the layout ``page_archive_write`` produces);
+    ``s3_key=<key>`` folders;
     the key comes from the folder when present, else from the file path.
     """
     reader = spark.readStream.format("text").schema("value string, s3_key string").option("wholetext", True)

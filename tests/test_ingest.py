@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarnlake import tables as T
@@ -111,9 +112,30 @@ def test_archive_write_round_trip(spark, small):
     root = run_folder(spark, "test-archive")
     staged = T.read_staging(spark, small, "fact_payment")
     cols = ["_raw_row_id", "_generated_for_date", *T.BUSINESS_COLUMNS["fact_payment"], *T.LINEAGE_COLUMNS]
-    written = A.page_archive_write(staged.select(*cols), T.read_manifest(spark, small), root)
+    # Made up for the test: the manifest also knows a historical page without rows.
+    empty = "raw/historical/fact_payment/extract_date=2026-08-01/run_id=20260801T000000000000Z/page-00001.json"
+    manifest = T.read_manifest(spark, small)
+    blank = manifest.where("table_name = 'fact_payment'").limit(1).withColumns(
+        {"source_s3_key": F.lit(empty), "source_load_type": F.lit("historical"), "source_run_id": F.lit("20260801T000000000000Z"),
+         "source_page_number": F.lit(1), "source_row_count": F.lit(0), "source_has_more": F.lit(False)})
+    written = A.page_archive_write(staged.select(*cols), manifest.unionByName(blank), root, "fact_payment")
     assert written.agg(F.sum("count")).first()[0] == staged.count()
-    pages = A.parse_pages(A.parse_key(A.read_written_pages(spark, root)))
+    pages = A.parse_pages(A.parse_key(A.archive_from_files(spark, root)))
+    assert {(r.s3_key, r.data_rows) for r in pages.collect()} == {(r.s3_key, r["count"]) for r in written.collect()}
+    assert pages.where(F.col("s3_key") == empty).first().data_rows == 0
     back = A.staging_flatten(pages, "fact_payment").drop("__position")
     original = staged.drop("loaded_at")
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 2, 1000])
+def test_each_break_of_a_cursor_chain_is_found(spark, size):
+    # Made-up pages of three tables: a sound chain with a gap in its numbers, one that breaks, and one that starts wrong and ends early.
+    rows = [("a", 1, 5, 9, True, 1), ("a", 2, 9, 12, True, 1), ("a", 5, 12, 13, False, 1),
+            ("b", 1, 0, 4, True, 1), ("b", 2, 5, 6, False, 1), ("b", 3, 6, 6, True, 0), ("c", 1, 3, 4, False, 1), ("c", 2, 4, 5, False, 1)]
+    pages = spark.createDataFrame([(f"{r[0]}{r[1]}", *r) for r in rows],
+                                  "s3_key string, key_table string, page_number int, since bigint, next_since bigint, has_more boolean, data_rows int")
+    committed = spark.createDataFrame([("a", 5), ("b", None)], "table_name string, last_cursor bigint")
+    got = {(r.s3_key, r.rule) for r in A.cursor_chain_check(pages, committed, True, size).collect()}
+    assert got == {("b2", "chain_break"), ("b2", "has_more_wrong"), ("b3", "has_more_wrong"), ("b3", "empty_incremental"),
+                   ("c1", "start_mismatch"), ("c1", "has_more_wrong")}
