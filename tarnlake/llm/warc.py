@@ -182,13 +182,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(out, schema)
 
     records = files.mapInArrow(parse, _RECORD)
-    whole = records.where("segment = 0").select("page_id", "kind", "refers_to", "digest", "length", F.array("block").alias("blocks"), F.lit(None).cast("bigint").alias("total"))
+    whole = records.where("segment = 0").select("page_id", "kind", "refers_to", "digest", "length", F.array("block").alias("blocks"),
+                                              F.lit(None).cast("bigint").alias("total"), F.lit(None).cast("array<int>").alias("segments"))
     parts = (records.where("segment > 0").groupBy("origin").agg(
         F.first("page_id").alias("page_id"), F.max("digest").alias("digest"), F.max("total").alias("total"),
         F.sort_array(F.collect_set(F.struct("segment", "block"))).alias("parts"), F.count_if(F.col("segment") == 1).alias("times"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("times", F.lit(1)).cast("int")))))
     parts = parts.select("page_id", F.lit("response").alias("kind"), F.lit(None).cast("bigint").alias("refers_to"), "digest",
-                         F.lit(None).cast("bigint").alias("length"), F.col("parts.block").alias("blocks"), "total")
+                         F.lit(None).cast("bigint").alias("length"), F.col("parts.block").alias("blocks"), "total", F.col("parts.segment").alias("segments"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +202,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         lengths.append(row["length"])
                         continue
                     block = b"".join(row["blocks"])
-                    if len(row["blocks"]) > 1 and len(block) != row["total"]:
+                    if row["segments"] is not None and row["segments"] != list(range(1, len(row["segments"]) + 1)):
+                        raise ValueError(f"page {row['page_id']}: segments {row['segments']} are not all there are")
+                    if row["segments"] is not None and len(block) != row["total"]:
                         raise ValueError(f"page {row['page_id']}: {len(block)} bytes in segments, {row['total']} expected")
                     payload = _payload(block)
                     if row["digest"] and payload_digest(payload) != row["digest"]:

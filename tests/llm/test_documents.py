@@ -183,6 +183,18 @@ def test_mix_meets_its_targets_and_reruns_agree(spark):
     assert mixing.mix_report(frame.limit(0)).count() == 0
 
 
+def test_long_documents_are_likelier_to_be_taken(spark):
+    # Source b is small, so a fills most of the mix but not all of it.
+    rows = [(i, "w " * (5 if i % 2 else 50), "a", 1, "r") for i in range(3000)] + [(9000 + i, "w " * 20, "b", 1, "r") for i in range(600)]
+    taken = {r.doc_id: r.taken > 0 for r in mixing.mix_report(spark.createDataFrame(rows, SCHEMA)).where("doc_id < 3000").collect()}
+    long, short = (np.mean([taken[i] for i in range(start, 3000, 2)]) for start in (0, 1))
+    assert 0 < short < 0.5 < long < 1
+    # Pareto order: random odds over inclusion odds, cut where the target is met.
+    drawn = {r.doc_id: r.u for r in spark.range(3000).select(F.col("id").alias("doc_id"), mixing.draw(F.col("id")).alias("u")).collect()}
+    rank = {i: u / (1 - u) / (5 if i % 2 else 50) for i, u in drawn.items()}
+    assert max(rank[i] for i in rank if taken[i]) <= min(rank[i] for i in rank if not taken[i])
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -100,6 +100,16 @@ def test_archives_give_every_page_back(spark):
         assert got[i].payload is None if got[i].kind == "revisit" else bytes(got[i].payload) == payload
 
 
+@pytest.mark.parametrize("lost", [0, 1, 2])
+def test_a_lost_segment_fails_the_read(spark, lost):
+    records = list(warc.page_records(7, None, "a" * 2000, 7, 900))
+    assert len(records) == 3
+    folder = run_folder(spark, "test-archives")
+    spark.createDataFrame([(r,) for i, r in enumerate(records) if i != lost], "value string").write.option("lineSep", "\r\n").option("compression", "gzip").text(folder)
+    with pytest.raises(Exception, match="page 7: .*segments"):
+        warc.read_archives(spark, folder).collect()
+
+
 def test_pages_that_share_an_id_stay_apart(spark):
     long = ["a" * 5000, "b" * 4000]
     rows = [(1, None, long[0]), (1, None, long[1]), (1, None, long[0]), (1, None, "x"), (1, None, "x")]
