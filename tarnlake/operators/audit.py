@@ -273,3 +273,66 @@ def audit_models(before: DataFrame, after: DataFrame, unknown_before: DataFrame,
         F.lit("reporting_cutoff").alias("table_name"), F.lit("no_cutoff").alias("rule"),
         F.lit(1).cast("bigint").alias("before_count"), F.col("n").cast("bigint").alias("after_count"))
     return fell.unionByName(empty).unionByName(unknown).unionByName(cut)
+
+
+#: Report columns through which a dashboard filters, by the dimension they refer to.
+ROLE_COLUMNS = {
+    "date": ["metric_date", "measurement_window_start", "paid_cohort_month", "month_start", "failure_month"],
+    "plan": ["plan_id", "opening_plan_id", "initial_paid_plan_id"],
+    "campaign": ["campaign_id", "first_campaign_id"],
+    "tenure": ["month_number"],
+}
+
+
+def audit_relationships(reports: dict[str, DataFrame], dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Report rows that a filter on a dimension would lose: one row per report and role column, also if none is lost.
+
+    ``dimensions`` holds, by the names of ``ROLE_COLUMNS``, frames whose first
+    column is the key. Each report is read once and counted by value before
+    anything is looked up.
+    """
+    dimension_of = {c: name for name, columns in ROLE_COLUMNS.items() for c in columns}
+    roles = [(name, c, dimension_of[c]) for name, report in reports.items() for c in report.columns if c in dimension_of]
+    counts = None
+    for name in dict.fromkeys(name for name, _, _ in roles):
+        own = [c for relation, c, _ in roles if relation == name]
+        values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in own]))
+        part = reports[name].select(values.alias("x")).groupBy(F.lit(name).alias("relation_name"), "x.column_name", "x.value").count()
+        counts = part if counts is None else counts.unionByName(part)
+    known = None
+    for name, dimension in dimensions.items():
+        part = dimension.select(F.lit(name).alias("dimension"), F.col(dimension.columns[0]).cast("string").alias("value")).distinct()
+        known = part if known is None else known.unionByName(part)
+    expected = counts.sparkSession.createDataFrame(roles, "relation_name string, column_name string, dimension string")
+    looked_up = F.broadcast(expected).join(counts, ["relation_name", "column_name"]).join(
+        known.withColumn("known", F.lit(True)), ["dimension", "value"], "left")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    found = looked_up.groupBy("relation_name", "column_name").agg(
+        F.sum("count").alias("report_rows"), rows_where(F.col("value").isNull()).alias("null_rows"),
+        rows_where(F.col("value").isNotNull() & F.col("known").isNull()).alias("unmatched_rows"))
+    return expected.join(found, ["relation_name", "column_name"], "left").na.fill(0).select(
+        "relation_name", "column_name", "dimension", "report_rows", "null_rows", "unmatched_rows")
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """Keys of rows that only one of two versions has or whose values differ; null keys and values equal each other.
+
+    Floating-point values may differ by ``tolerance``, relative to their size,
+    since sums depend on the order in which tasks finish.
+    """
+    old = before.select(F.struct(*before.columns).alias("old"))
+    new = after.select(F.struct(*before.columns).alias("new"))
+    condition = F.lit(True)
+    for k in keys:
+        condition = condition & F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}"))
+    same = F.col("old").isNotNull() & F.col("new").isNotNull()
+    for name, kind in before.dtypes:
+        a, b = F.col(f"old.{name}"), F.col(f"new.{name}")
+        equal = a.eqNullSafe(b)
+        if kind in ("double", "float"):
+            equal = equal | F.coalesce(F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b), F.lit(1.0)), F.lit(False))
+        same = same & equal
+    return old.join(new, condition, "full").where(~same).select(*[F.coalesce(f"old.{k}", f"new.{k}").alias(k) for k in keys])

@@ -162,25 +162,31 @@ def prorate_intervals(intervals: DataFrame, rate: str, start: str, end: str, cli
     return summed.withColumn(out, round_prorated("__n")).drop("__n")
 
 
-def reactivation_events(periods: DataFrame, paid_plan_ids: DataFrame) -> DataFrame:
-    """Paid period starts strictly after the previous period ended by cancellation.
+def with_previous_period(periods: DataFrame) -> DataFrame:
+    """Periods of known customers, with the customer's period before as the struct ``previous``.
 
-    The previous period is taken over all of the customer's periods (Free
-    included), ordered by start then period id.
+    All of a customer's periods count (Free included), ordered by start then
+    period id.
     """
     w = Window.partitionBy("customer_id").orderBy(F.col("period_start_timestamp").asc_nulls_last(),
                                                   F.col("subscription_period_id").asc_nulls_last())
-    seq = periods.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "subscription_period_id", "plan_id", "period_start_timestamp",
-        F.lag("period_end_timestamp").over(w).alias("__prev_end"),
-        F.lag("end_reason").over(w).alias("__prev_reason"),
-        F.lag("subscription_period_id").over(w).alias("previous_period_id"),
-    )
-    paid = seq.join(one_row_dim(paid_plan_ids), "plan_id", "left_semi")
-    return paid.where((F.col("__prev_reason") == "cancellation")
-                      & (F.col("period_start_timestamp") > F.col("__prev_end"))).select(
-        "customer_id", "subscription_period_id",
-        F.col("period_start_timestamp").alias("reactivated_at"), "previous_period_id")
+    before = F.struct("subscription_period_id", "plan_id", "period_end_timestamp", "end_reason")
+    return periods.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "subscription_period_id", "plan_id", "period_start_timestamp", F.lag(before).over(w).alias("previous"))
+
+
+def starts_after_cancellation() -> Column:
+    """Whether a period of ``with_previous_period`` starts strictly after the one before ended by cancellation."""
+    return ((F.col("previous.end_reason") == "cancellation")
+            & (F.col("period_start_timestamp") > F.col("previous.period_end_timestamp")))
+
+
+def reactivation_events(periods: DataFrame, paid_plan_ids: DataFrame) -> DataFrame:
+    """Paid period starts strictly after the customer's previous period ended by cancellation."""
+    paid = with_previous_period(periods).join(one_row_dim(paid_plan_ids), "plan_id", "left_semi")
+    return paid.where(starts_after_cancellation()).select(
+        "customer_id", "subscription_period_id", F.col("period_start_timestamp").alias("reactivated_at"),
+        F.col("previous.subscription_period_id").alias("previous_period_id"))
 
 
 def one_row_dim(df: DataFrame) -> DataFrame:

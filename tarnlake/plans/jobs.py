@@ -17,9 +17,9 @@ from tarnlake.functions import conform as C
 from tarnlake.operators import temporal as E
 from tarnlake.sources import archive as A
 from tarnlake.operators.dedup import delivery_counts, resolve_reference
-from tarnlake.plans import churn, experiments
+from tarnlake.plans import churn, erasure, experiments
 from tarnlake.plans import ingest as I
-from tarnlake.plans import insights, restatement
+from tarnlake.plans import insights, lifecycle, restatement
 from tarnlake.plans import measures as M
 from tarnlake.plans import models as FM
 from tarnlake.plans import quality as Q
@@ -492,6 +492,48 @@ def reporting_restatement(spark: SparkSession, folder: str, known_at: str = "202
                                              before["reporting_cutoff"])
 
 
+def plan_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly moves of customers from one plan to another."""
+    snap = snapshot(spark, folder)
+    return lifecycle.plan_movements(snap["fact_subscription_period"], snap["dim_plan"], snap["reporting_cutoff"])
+
+
+def reactivation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers gone by cancellation who return within a month."""
+    snap = snapshot(spark, folder)
+    return lifecycle.reactivation_rate(snap["fact_subscription_period"], snap["dim_plan"], snap["customer_paid_cohort"],
+                                       snap["reporting_cutoff"])
+
+
+def recurring_revenue_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """What today's paying customers will bring in each of the next twelve months."""
+    snap = snapshot(spark, folder)
+    return lifecycle.recurring_revenue_outlook(snap["monthly_subscription_state"], snap["dim_plan"], snap["reporting_cutoff"])
+
+
+def unpaid_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who owe for failed charges, for collections."""
+    snap = snapshot(spark, folder)
+    return lifecycle.unpaid_accounts(snap["payment_recovery_episodes"], snap["fact_subscription_period"], snap["dim_plan"],
+                                     snap["reporting_cutoff"])
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of each customer's attributes with the time it held."""
+    snap = snapshot(spark, folder)
+    return lifecycle.customer_history(snap.staging["dim_customer"], snap["dim_campaign"])
+
+
+def customer_erasure(spark: SparkSession, folder: str, inactive_since: str = "2025-09-08 00:00:00") -> DataFrame:
+    """Staging and page files rewritten without the personal data of customers gone since ``inactive_since``.
+
+    The typed tables that this session wrote before still hold that data.
+    """
+    same = {name: keys for name, keys in REPORT_KEYS.items() if name != "data_quality_summary"}
+    return erasure.erase_customers(snapshot(spark, folder), lambda staging: Snapshot(spark, folder, staging=staging), _archive(spark, folder),
+                                   run_folder(spark, "erased"), inactive_since, same)
+
+
 # ---------------------------------------------------------------- quality
 
 def _issues_job(fn, needs_typed: bool = True):
@@ -769,6 +811,15 @@ def audit_grain(spark, folder):
     return V.audit_grain(relations, laws)
 
 
+def audit_relationships(spark, folder):
+    """Report rows that the dashboard's date, plan, campaign and tenure filters would lose."""
+    snap = snapshot(spark, folder)
+    dimensions = {"date": M.calendar_dimensions(spark, FIRST_BUSINESS_DAY, snap["reporting_cutoff"]).select("date"),
+                  "plan": snap["dim_plan"].select("plan_id"), "campaign": snap["dim_campaign"].select("campaign_id"),
+                  "tenure": M.tenure_months(spark)}
+    return V.audit_relationships({name: snap.report(name) for name in REPORTS}, dimensions)
+
+
 def _counts_row(snap: Snapshot) -> DataFrame:
     t = snap.typed
     return (t["dim_customer"].agg(F.count(F.lit(1)).alias("customers"))
