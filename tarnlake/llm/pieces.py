@@ -3,13 +3,14 @@
 The search keeps only the positions that a piece can still reach back to. As
 soon as every surviving path runs through one boundary, the ids before it are
 final and leave memory, so a text of any length needs a window of fixed size.
-No piece runs on into the next space, so paths also meet before every space:
-what stands between two spaces is searched once and remembered.
+No piece runs on from a word into the next space, so paths also meet after every
+word: a word with the spaces before it is searched once and remembered.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,6 +24,8 @@ SPACE = "▁"
 END = "\0"
 REMEMBERED = 400_000
 STRIDE = 64
+#: A word with the spaces before it, spaces that no word follows, or a character that stands alone.
+STRETCH = re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")
 
 
 @dataclass(frozen=True)
@@ -38,9 +41,9 @@ class Vocabulary:
         """Read a SentencePiece model with byte pieces.
 
         A merge vocabulary scores its pieces by minus their rank; these become
-        log-probabilities that fall with the logarithm of the rank. Pieces with
-        a space after their first character are left out, so that every space
-        starts a piece.
+        log-probabilities that fall with the logarithm of the rank. A piece with
+        a space after another character would be left out, so that a path
+        never runs on from a word into the next one; runs of spaces stay.
         """
         import sentencepiece
 
@@ -50,7 +53,7 @@ class Vocabulary:
             if model.is_byte(i):
                 raw[int(model.id_to_piece(i)[3:5], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                if SPACE not in model.id_to_piece(i)[1:]:
+                if SPACE not in model.id_to_piece(i).lstrip(SPACE):
                     plain[model.id_to_piece(i)] = i
         if len(raw) < 256:
             raise ValueError("the vocabulary has no byte pieces, so it cannot spell every text")
@@ -130,7 +133,8 @@ class Stretches(dict):
     """Ids by stretch of text, searched when first asked for; a fixed number is remembered.
 
     A stretch follows a space, unless it begins with ``SPACE``; a second
-    ``SPACE`` alone is that character itself, spelled in bytes.
+    ``SPACE`` alone is that character itself, spelled in bytes. More spaces at
+    the start of a stretch belong to the same run.
     """
 
     def __init__(self, words: Vocabulary) -> None:
@@ -141,7 +145,7 @@ class Stretches(dict):
         if stretch == SPACE + SPACE:
             ids = tuple(self.words.bytes_[b] for b in SPACE.encode())
         else:
-            ids = tuple(search(stretch[1:] if stretch[:1] == SPACE else SPACE + stretch, self.words))
+            ids = tuple(search(stretch[1:] if stretch[:1] == SPACE else SPACE + stretch.replace(" ", SPACE), self.words))
         if len(stretch) <= STRIDE:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -153,6 +157,9 @@ def encode(text: str, stretches: Stretches) -> list[int]:
     """Ids of a text; none for an empty one. A space is put in front, as SentencePiece does."""
     if not text:
         return []
+    if "  " in text or text[0] == " ":
+        parts = STRETCH.findall(f" {text}")
+        return list(chain.from_iterable(stretches[p[1:] if p[0] == " " else SPACE + p] for p in parts))
     if SPACE in text:
         text = text.replace(SPACE, f" {SPACE}{SPACE} {SPACE}")
     text = text.replace("\n", f" {SPACE}\n {SPACE}")

@@ -200,26 +200,35 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def likeliest(text, words):
+    """Ids of the best path over all pieces of the vocabulary, found by trying every piece at every place."""
+    best = [(0.0, [])]
+    for end in range(1, len(text) + 1):
+        ways = [(best[s][0] + words.scores[text[s:end]], end - s, [*best[s][1], words.ids[text[s:end]]])
+                for s in range(max(0, end - words.longest), end) if text[s:end] in words.ids]
+        if not ways:
+            ways = [(best[-1][0] + words.byte_score, 1, [*best[-1][1], *(words.bytes_[b] for b in text[end - 1].encode())])]
+        top = max(ways, key=lambda w: w[:2])
+        best.append((top[0], top[2]))
+    return best[-1][1]
+
+
 def test_piece_search_finds_the_best_path(vocabulary):
     words = pieces.Vocabulary.load(vocabulary)
-    draw = random.Random(8)
+    stretches, draw = pieces.Stretches(words), random.Random(8)
     for _ in range(40):
         text = "".join(draw.choice(["the", "ing", "a", "x", "ß", "漢", "er", "qu", "aaaa"]) for _ in range(draw.randint(1, 90)))
-        best = [(0.0, [])]
-        for end in range(1, len(text) + 1):
-            ways = [(best[s][0] + words.scores[text[s:end]], end - s, [*best[s][1], words.ids[text[s:end]]])
-                    for s in range(end) if text[s:end] in words.ids]
-            if not ways:
-                ways = [(best[-1][0] + words.byte_score, 1, [*best[-1][1], *(words.bytes_[b] for b in text[end - 1].encode())])]
-            top = max(ways, key=lambda w: w[:2])
-            best.append((top[0], top[2]))
-        assert pieces.search(text, words) == best[-1][1]
+        assert pieces.search(text, words) == likeliest(text, words)
+    for _ in range(60):
+        text = "".join(draw.choice(["the", "if", "x", "漢", "\n", " ", " ", " " * 7, " " * 40]) for _ in range(draw.randint(1, 30)))
+        assert pieces.encode(text, stretches) == likeliest("▁" + text.replace(" ", "▁"), words)
+    assert len(pieces.encode("x\n" + " " * 16 + "x", stretches)) == 4
 
 
 def test_piece_ids_spell_every_text(spark, vocabulary):
     import sentencepiece
 
-    texts = [*TEXTS, "a▁b ▁", "\r\n\n x", "漢字 😀", "  two  spaces "]
+    texts = [*TEXTS, "a▁b ▁", "\r\n\n x", "漢字 😀", "  two  spaces ", " ", "   ", "a  ▁▁  \n   b", "▁  x"]
     got = {r.doc_id: r for r in pieces.encode_documents(documents(spark, texts), vocabulary).collect()}
     assert all(got[i].exact and got[i].n_ids == len(got[i].ids) for i in range(len(texts)))
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
