@@ -139,3 +139,17 @@ def test_each_break_of_a_cursor_chain_is_found(spark, size):
     got = {(r.s3_key, r.rule) for r in A.cursor_chain_check(pages, committed, True, size).collect()}
     assert got == {("b2", "chain_break"), ("b2", "has_more_wrong"), ("b3", "has_more_wrong"), ("b3", "empty_incremental"),
                    ("c1", "start_mismatch"), ("c1", "has_more_wrong")}
+
+
+def test_what_is_loaded_pending_and_after_the_cursors(spark):
+    second = KEY.replace("00001", "00002")
+    other_run = KEY.replace(RUN, "20260911T071700000000Z")
+    archive = files(spark, [(KEY, page([plan_row(1), plan_row(2)], has_more=True)), (second, page([plan_row(3)], since=110, next_since=120, page_number=2)),
+                            (other_run, page([plan_row(3), plan_row(4)], since=120, next_since=130)), ("raw/note.txt", "no page")])
+    manifest = spark.createDataFrame([(KEY, "dim_plan", RUN, 110)], "source_s3_key string, table_name string, source_run_id string, source_cursor_end bigint") \
+        .withColumn("loaded_at", F.lit("2026-09-10").cast("timestamp"))
+    summary = I.load_summary(A.run_pages(archive, None, RUN), manifest)
+    assert {tuple(r) for r in summary.collect()} == {(t, 2, 3, 1, 2, 1, 1, 100, 120) for t in ("dim_plan", None)}
+    assert [tuple(r) for r in I.replay_audit(archive, manifest).collect()] == [(second, "dim_plan", RUN)]
+    after = I.incremental_slice(archive, I.cursor_watermarks(manifest))
+    assert {tuple(r) for r in after.collect()} == {("dim_plan", "3", 110), ("dim_plan", "4", 120)}
