@@ -172,6 +172,16 @@ def test_one_very_long_vector_leaves_the_others_near(spark):
     assert sum(r.vec_id in best[r.query_id] for r in got) / (50 * 20) > 0.9
 
 
+def test_vectors_of_many_lengths(spark):
+    """The longest vectors answer most queries, though they lie far from each other."""
+    draw = np.random.default_rng(8)
+    points = draw.normal(size=(3000, 32)) * np.exp(draw.normal(size=(3000, 1)))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, 20).collect()
+    best = {q: set([i for i in np.argsort(-(points @ points[q])) if i != q][:20]) for q in range(0, 3000, 20)}
+    assert sum(r.vec_id in best[r.query_id] for r in got) / (150 * 20) > 0.95
+
+
 def test_grouped_vectors_need_few_cells(spark):
     """Vectors around 40 directions: queries visit few cells and still find their neighbours."""
     draw = np.random.default_rng(5)
