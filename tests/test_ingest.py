@@ -128,6 +128,21 @@ def test_archive_write_round_trip(spark, small):
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
 
 
+def test_more_pages_follow_all_but_the_last(spark, small):
+    """Whatever the manifest recorded when the pages were first loaded."""
+    root = run_folder(spark, "test-archive")
+    key = "raw/historical/dim_plan/extract_date=2026-08-01/run_id=20260801T000000000000Z/page-0000{}.json"
+    page = F.when(F.col("_raw_row_id").cast("int") % 2 == 0, 1).otherwise(2)
+    staged = T.read_staging(spark, small, "dim_plan").withColumns(
+        {"source_run_id": F.lit("20260801T000000000000Z"), "source_page_number": page,
+         "source_s3_key": F.when(page == 1, key.format(1)).otherwise(key.format(2))})
+    cols = ["_raw_row_id", "_generated_for_date", *T.BUSINESS_COLUMNS["dim_plan"], *T.LINEAGE_COLUMNS]
+    manifest = T.read_manifest(spark, small).limit(1).withColumns({"source_s3_key": F.lit(key.format(2)), "source_has_more": F.lit(True)})
+    A.page_archive_write(staged.select(*cols), manifest, root, "dim_plan")
+    pages = A.parse_pages(A.parse_key(A.archive_from_files(spark, root)))
+    assert {(r.page_number, r.has_more) for r in pages.collect()} == {(1, True), (2, False)}
+
+
 @pytest.mark.parametrize("size", [1, 2, 1000])
 def test_each_break_of_a_cursor_chain_is_found(spark, size):
     # Made-up pages of three tables: a sound chain with a gap in its numbers, one that breaks, and one that starts wrong and ends early.
