@@ -143,6 +143,17 @@ def test_more_pages_follow_all_but_the_last(spark, small):
     assert {(r.page_number, r.has_more) for r in pages.collect()} == {(1, True), (2, False)}
 
 
+def test_pages_of_a_run_stay_spread(spark, small):
+    """Page rows are dealt by page alone, never by run: one run may hold nearly all of them."""
+    bodies = A.page_bodies(T.read_staging(spark, small, "fact_payment"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = bodies._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 @pytest.mark.parametrize("size", [1, 2, 1000])
 def test_each_break_of_a_cursor_chain_is_found(spark, size):
     # Made-up pages of three tables: a sound chain with a gap in its numbers, one that breaks, and one that starts wrong and ends early.
