@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tarnlake.operators.dedup import changed_row_upsert, latest_delivery, resolve_reference
+from tarnlake.operators.dedup import changed_row_upsert, latest_delivery, left_join_non_null, resolve_reference
 
 
 def test_latest_delivery_orders_raw_ids_numerically(spark):
@@ -50,3 +50,17 @@ def test_frozen_rows_are_never_overwritten(spark):
     source = spark.createDataFrame([(-1, "replaced")], "k int, v string")
     row = changed_row_upsert(target, source, ["k"], "2026-09-10 00:00:00", frozen="k = -1").first()
     assert row.v == "Unknown" and not row.changed
+
+
+def test_left_join_reads_its_left_side_once_and_spreads_null_keys(spark):
+    facts = spark.range(400).select("id", F.when(F.col("id") < 20, F.col("id")).alias("ref"))
+    dim = spark.range(10).select(F.col("id").alias("key"), F.lit("known").alias("label"))
+    joined = left_join_non_null(facts, dim.hint("shuffle_merge"), "ref", "key")
+    assert joined.columns == ["id", "ref", "label"]
+    assert joined.count() == 400 and joined.where("label = 'known'").count() == 10
+    assert joined._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert joined.where("ref IS NULL").select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
