@@ -98,3 +98,21 @@ def test_ledger_keeps_old_issues_and_first_detection(spark):
                                     ("t", "3", "k", "c", "x", None, True, "s", "r")], schema)
     ledger2 = {r.raw_row_id: str(r.detected_at) for r in Q.dq_ledger(second, ledger1, "2026-09-11 00:00:00").collect()}
     assert ledger2 == {"1": "2026-09-10 00:00:00", "2": "2026-09-10 00:00:00", "3": "2026-09-11 00:00:00"}
+
+
+def test_payloads_are_told_apart_value_by_value(spark):
+    stg = empty_staging(spark)
+    same = {"_generated_for_date": "2024-01-01", "plan_id": "2"}
+    stg["dim_plan"] = staging(spark, "dim_plan", [
+        {**same, "_raw_row_id": "1", "plan_name": "a", "monthly_price": ""}, {**same, "_raw_row_id": "2", "plan_name": "a"},
+        {**same, "_raw_row_id": "3", "monthly_price": "a"}, {**same, "_raw_row_id": "4", "plan_name": "a"}])
+    found = Q.dq_exact_duplicates({**stg, "dim_customer": staging(spark, "dim_customer", [])})
+    assert [r.raw_row_id for r in found.collect()] == ["2"]
+    lookup = Q.exact_duplicates("dim_plan", stg["dim_plan"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "<=>" not in lookup  # rows are looked up by their digest, not column by column
+
+
+def test_superseded_deliveries_are_those_that_typed_tables_left_out(spark, small):
+    stg = T.read_all_staging(spark, small)
+    found = sorted(map(repr, Q.dq_superseded(stg, TypedModels(stg)).collect()))
+    assert found == sorted(map(repr, Q.dq_superseded(stg).collect())) and found
