@@ -1,6 +1,13 @@
 from pyspark.sql import functions as F
 
-from tarnlake.operators.dedup import changed_row_upsert, latest_delivery, left_join_non_null, resolve_reference
+from tarnlake.operators.dedup import (
+    changed_row_upsert,
+    latest_delivery,
+    left_join_non_null,
+    repeated_values,
+    resolve_reference,
+    rows_with,
+)
 
 
 def test_latest_delivery_orders_raw_ids_numerically(spark):
@@ -64,3 +71,13 @@ def test_left_join_reads_its_left_side_once_and_spreads_null_keys(spark):
         assert joined.where("ref IS NULL").select(F.spark_partition_id()).distinct().count() > 4
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_rows_of_keys_that_come_once_are_never_grouped(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), (None, 3)], "key string, v int")
+    repeated = repeated_values(rows, ["key"])
+    assert sorted(r.v for r in rows_with(rows, ["key"], repeated).collect()) == [1, 2]
+    assert sorted(r.v for r in rows_with(rows, ["key"], repeated, others=True).collect()) == [1, 3]
+    # With too many repeated values to look up, every row counts as having one.
+    assert repeated_values(rows, ["key"], max_values=0) is None
+    assert rows_with(rows, ["key"], None).count() == 4 and rows_with(rows, ["key"], None, others=True).isEmpty()

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tarnlake import tables as T
 from tarnlake.plans import quality as Q
-from tarnlake.plans.typed import TypedModels
+from tarnlake.plans.typed import TypedModels, winning_deliveries
 
 
 def staging(spark, table, rows):
@@ -116,3 +116,13 @@ def test_superseded_deliveries_are_those_that_typed_tables_left_out(spark, small
     stg = T.read_all_staging(spark, small)
     found = sorted(map(repr, Q.dq_superseded(stg, TypedModels(stg)).collect()))
     assert found == sorted(map(repr, Q.dq_superseded(stg).collect())) and found
+
+
+def test_only_payments_delivered_again_are_ranked(spark):
+    """Payments made up for the test: one delivered once, one twice, one without an id."""
+    rows = staging(spark, "fact_payment", [
+        {"_raw_row_id": "1", "payment_id": "once"}, {"_raw_row_id": "2", "payment_id": " twice", "ingested_at": "2024-01-02 00:00:00"},
+        {"_raw_row_id": "3", "payment_id": "twice ", "ingested_at": "2024-01-01 00:00:00"}, {"_raw_row_id": "4", "payment_id": " "}])
+    won = winning_deliveries("fact_payment", rows)
+    assert {r.payment_id: r._raw_row_id for r in won.collect()} == {"once": "1", "twice": "2"}
+    assert "Union" in won._jdf.queryExecution().optimizedPlan().toString()
