@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from tarnlake.operators.audit import TOTALS
+from tarnlake.plans import jobs
 from tarnlake.plans import measures as M
 from tarnlake.plans import reports as R
+from tarnlake.plans.refresh import reporting_totals
 
 ARM_SCHEMA = ("campaign_id int, measurement_window_id string, assignment_arm string, campaign_name string, "
               "objective string, primary_conversion_event string, measurement_window_start date, "
@@ -93,3 +96,16 @@ def test_ctr_is_null_when_a_day_lacks_clicks(spark):
                                   "campaign_id int, clicks bigint, impressions bigint, is_clicks_missing boolean")
     got = {r.campaign_id: (r.click_through_rate, r.missing_click_days) for r in M.ctr(daily).collect()}
     assert got == {1: (None, 1), 2: (0.1, 0)}
+
+
+def test_totals_read_each_report_once(spark, small):
+    snap = jobs.snapshot(spark, small)
+    asked = []
+
+    class Asked:
+        def report(self, name):
+            asked.append(name)
+            return snap.report(name)
+
+    assert reporting_totals(Asked()).columns == TOTALS
+    assert len(asked) == len(set(asked)) == 8
