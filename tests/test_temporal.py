@@ -172,3 +172,17 @@ def test_window_bounds_and_finality(spark):
     s, e = FM.window_bounds(F.col("w"))
     rows = df.select(s.cast("string").alias("s"), e.cast("string").alias("e")).collect()
     assert [(r.s, r.e) for r in rows] == [("2024-01-01", "2024-04-01"), ("2024-10-01", "2025-01-01")]
+
+
+def test_interval_lookup_neither_multiplies_nor_shuffles_points_again(spark):
+    """Ties go to the latest start, then the lowest id; a second lookup finds the points where the first left them."""
+    intervals = spark.sql("""SELECT * FROM VALUES (1L, 'b', 10, TIMESTAMP'2026-01-01', NULL), (1L, 'a', 20, TIMESTAMP'2026-01-01', NULL),
+        (1L, 'c', 30, TIMESTAMP'2026-02-01', TIMESTAMP'2026-03-01') AS t(customer, id, plan, s, e)""").repartition(3)
+    points = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP'2026-01-15'), (1L, TIMESTAMP'2026-02-01'), (1L, TIMESTAMP'2026-03-01'),
+        (1L, TIMESTAMP'2025-12-31'), (2L, TIMESTAMP'2026-01-15'), (NULL, TIMESTAMP'2026-01-15') AS t(customer, t)""").repartition(3)
+    opened = E.interval_asof_join(points, intervals, "customer", F.col("t"), start="s", end="e", interval_id="id", take=["plan"], prefix="open_")
+    both = E.interval_asof_join(opened, intervals, "customer", F.col("t"), start="s", end="e", interval_id="id", take=[], side="before", prefix="close_")
+    assert {(r.customer, str(r.t)[:10], r.open_id, r.open_plan, r.close_id) for r in both.collect()} == {
+        (1, "2026-01-15", "a", 20, "a"), (1, "2026-02-01", "c", 30, "a"), (1, "2026-03-01", "a", 20, "c"),
+        (1, "2025-12-31", None, None, None), (2, "2026-01-15", None, None, None), (None, "2026-01-15", None, None, None)}
+    assert "Window" not in both._jdf.queryExecution().optimizedPlan().toString()
