@@ -6,7 +6,7 @@ from tarnlake.operators.audit import TOTALS
 from tarnlake.plans import jobs
 from tarnlake.plans import measures as M
 from tarnlake.plans import reports as R
-from tarnlake.plans.refresh import reporting_totals
+from tarnlake.plans.refresh import reporting_totals, side_by_side
 
 ARM_SCHEMA = ("campaign_id int, measurement_window_id string, assignment_arm string, campaign_name string, "
               "objective string, primary_conversion_event string, measurement_window_start date, "
@@ -109,3 +109,10 @@ def test_totals_read_each_report_once(spark, small):
 
     assert reporting_totals(Asked()).columns == TOTALS
     assert len(asked) == len(set(asked)) == 8
+
+
+def test_tables_shared_by_reports_are_written_once(spark):
+    """Reports built side by side ask for the same table at the same time."""
+    snap = jobs.Snapshot(spark, "", staging={})
+    snap.models._build = lambda name: spark.range(5)
+    assert side_by_side([lambda: snap["customer_paid_cohort"].count()] * 4) == [5] * 4
